@@ -125,8 +125,13 @@ def region_map(ip: Column, names: dict[str, str]) -> Column:
     )
 
 
-def apply_route(events: DataFrame, route: CompiledRoute, lookup: RegionLookup) -> DataFrame:
-    """Filter by the route's predicates and build its output fields from the rules."""
+def apply_route(
+    events: DataFrame, route: CompiledRoute, lookup: RegionLookup, carry: list[str] | None = None
+) -> DataFrame:
+    """Filter by the route's predicates and build its output fields from the rules.
+
+    ``carry`` names input columns to keep after the output fields.
+    """
     missing = [f for f in route.input_fields if f not in events.columns]
     if missing:
         raise CatalogError(f"pipeline {route.pipeline_id} reads undecoded fields {missing}")
@@ -150,7 +155,7 @@ def apply_route(events: DataFrame, route: CompiledRoute, lookup: RegionLookup) -
             out.append(results[(o.udf_name, o.input_field)][o.output_field].alias(o.output_field))
         else:
             out.append(results[(o.udf_name, o.input_field)].alias(o.output_field))
-    return rows.select(*out)
+    return rows.select(*out, *(carry or []))
 
 
 class RuleJob:
