@@ -263,3 +263,100 @@ def cleanse(row, ranges):
         country=country, province=province, city=city, year=y, month=mo, day=d, hour=h, minute=mi,
     )
     return out
+
+
+def json_type(v):
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, dict):
+        return "object"
+    return "array"
+
+
+def value_text(v):
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        return repr(v)
+    return compact(v)
+
+
+def _object(v):
+    if isinstance(v, str):
+        try:
+            v = json.loads(v)
+        except ValueError:
+            return None
+    return v if isinstance(v, dict) else None
+
+
+def enrich(obj, ranges, steps=("hoist_ab", "time_parts", "region", "flatten")):
+    """The schemaless steps applied in order to a parsed JSON object (a copy is changed)."""
+    obj = dict(obj)
+    if "hoist_ab" in steps:
+        ab = _object(obj.get("ab"))
+        lifted = {}
+        for k, e in (ab or {}).items():
+            if isinstance(e, dict) and e.get("val") is not None:
+                lifted[k] = value_text(e["val"])
+        if lifted:
+            obj.pop("ab", None)
+            for k, v in lifted.items():
+                obj.pop(k, None)
+                obj[k] = v
+    if "time_parts" in steps:
+        st = obj.get("server_time")
+        text = None
+        if isinstance(st, int) and not isinstance(st, bool):
+            text = str(st)
+        elif isinstance(st, str) and re.fullmatch(r"[0-9]+", st):
+            text = st
+        if text is not None and -(2**63) <= int(text) < 2**63:
+            n = int(text)
+            y, mo, d, h, mi = parts(n * 1000 if len(text) == 10 else n)
+            for k, v in zip(["year", "month", "day", "hour", "minute"], [y, mo, d, h, mi]):
+                obj.pop(k, None)
+                obj[k] = v
+    if "region" in steps:
+        ip = obj.get("ip")
+        for k in ["cip", "country", "province", "city"]:
+            obj.pop(k, None)
+        if ip is not None:
+            obj["cip"] = ip
+        for k, v in zip(["country", "province", "city"], ranges.place(as_text(ip))):
+            if v is not None:
+                obj[k] = v
+    if "flatten" in steps:
+        added = {}
+        for parent in ("ext", "meta"):
+            p = _object(obj.get(parent))
+            for k, v in (p or {}).items():
+                key = f"{parent}_{k}"
+                if key in ("meta_pos", "meta_line_number"):
+                    text = as_text(v)
+                    if text is None or not re.fullmatch(r"-?[0-9]+", text):
+                        continue
+                    v = int(text)
+                added[key] = v
+        obj.pop("ext", None)
+        obj.pop("meta", None)
+        for k, v in added.items():
+            obj.pop(k, None)
+            obj[k] = v
+    return obj
+
+
+def record_rows(key, obj):
+    return [
+        {"kpart": key[0], "pos": key[1], "field": k, "json_type": json_type(v), "value": value_text(v)}
+        for k, v in obj.items()
+        if v is not None
+    ]

@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 ADDRESS = ("topic", "kpart", "pos")
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    Parsing payloads is CPU-bound, so a log stored as a few large row groups
+    would otherwise be parsed by a few tasks.  A scan that already has enough
+    splits (the normal case at scale) is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def admit_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Messages of exactly ``topic`` whose payload is non-NULL and non-empty (blanks are admitted)."""
     return messages.where((F.col("topic") == F.lit(topic)) & (F.length("value") > 0))

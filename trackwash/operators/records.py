@@ -67,41 +67,28 @@ def with_record(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select(*others, F.explode(F.array(value)).alias(name))
 
 
-def _without(record: Column, keys: Column) -> Column:
-    return F.map_filter(record, lambda k, _v: ~F.array_contains(keys, k))
-
-
-def _set(record: Column, additions: Column, also_remove: list[str] = ()) -> Column:
-    """``record`` with every key of ``additions`` (and ``also_remove``) replaced."""
-    keys = F.map_keys(additions)
-    if also_remove:
-        keys = F.array_union(keys, F.array(*[F.lit(k) for k in also_remove]))
-    return F.map_concat(_without(record, keys), additions)
-
-
 def _variant_map(pairs: list[tuple[str, Column]]) -> Column:
     """Map of the non-NULL values among ``pairs``, values cast to variant."""
     m = F.create_map(*[x for k, v in pairs for x in (F.lit(k), v.cast("variant"))])
     return F.map_filter(m, lambda _k, v: v.isNotNull())
 
 
-def hoist_ab(record: Column) -> Column:
-    """Lift each A/B entry's ``val`` to a top-level string key; drop ``ab`` once anything lifted."""
-    entries = as_object(record["ab"])
+def lifted_ab(ab: Column) -> Column:
+    """``{experiment: val}`` (as variant strings) of an A/B value, an object or a string holding one."""
     vals = F.map_filter(
-        F.transform_values(entries, lambda _k, x: F.try_variant_get(x, "$.val", "string")),
+        F.transform_values(as_object(ab), lambda _k, x: F.try_variant_get(x, "$.val", "string")),
         lambda _k, v: v.isNotNull(),
     )
-    lifted = F.transform_values(vals, lambda _k, v: v.cast("variant"))
-    return F.when(F.size(lifted) > 0, _set(record, lifted, ["ab"])).otherwise(record)
+    return F.coalesce(
+        F.transform_values(vals, lambda _k, v: v.cast("variant")), F.create_map().cast(RECORD_TYPE)
+    )
 
 
-def server_time_millis(record: Column) -> Column:
-    """Epoch milliseconds of ``server_time`` when it is an integer or a digit string, else NULL.
+def epoch_text_millis(st: Column) -> Column:
+    """Epoch milliseconds of an integer or digit-string value, else NULL.
 
     The text as written decides the unit: exactly 10 characters is seconds.
     """
-    st = record["server_time"]
     digits = F.when(is_integer(st), F.to_json(st)).when(
         is_string(st) & F.try_variant_get(st, "$", "string").rlike(r"^[0-9]+$"),
         F.try_variant_get(st, "$", "string"),
@@ -110,68 +97,136 @@ def server_time_millis(record: Column) -> Column:
     return F.when(F.length(digits) == 10, epoch * 1000).otherwise(epoch)
 
 
-def add_time_parts(
-    records: DataFrame, record: str, offset_minutes: int = DEFAULT_OFFSET_MINUTES
-) -> DataFrame:
-    """Add year..minute of ``server_time`` at the offset; nothing when it is unusable."""
-    staged = with_record(records, "_rec_ms", server_time_millis(F.col(record)))
-    parts = calendar_parts(F.col("_rec_ms"), offset_minutes)
-    added = _variant_map([(k, parts[k]) for k in TIME_KEYS])
-    rec = F.when(parts["year"].isNotNull(), _set(F.col(record), added)).otherwise(F.col(record))
-    return with_record(staged, record, rec).drop("_rec_ms")
-
+def server_time_millis(record: Column) -> Column:
+    return epoch_text_millis(record["server_time"])
 
-def add_region(
-    records: DataFrame, record: str, lookup: RegionLookup, out: str | None = None
-) -> DataFrame:
-    """Add ``cip`` (a copy of ``ip``) and its country, province and city (``unknown`` on a miss).
 
-    Runs the range join on the record's ``ip`` read as text.  A NULL place
-    name from a matched range leaves that key out.
-    """
-    out = out or record
-    ip = F.col(record)["ip"]
-    keyed = records.withColumn("_rec_ip", as_text(ip))
-    names = {k: f"_rec_{k}" for k in REGION_KEYS}
-    located = lookup.lookup(keyed, "_rec_ip", names)
-    cip = F.when(ip.isNotNull() & ~F.is_variant_null(ip), ip)
-    additions = F.map_filter(
-        F.create_map(
-            F.lit("cip"), cip,
-            *[x for k in REGION_KEYS for x in (F.lit(k), F.col(names[k]).cast("variant"))],
-        ),
-        lambda _k, v: v.isNotNull(),
-    )
-    rec = _set(F.col(record), additions, ["cip", *REGION_KEYS])
-    return with_record(located, out, rec).drop("_rec_ip", *names.values())
+def time_additions(millis: Column, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> Column:
+    parts = calendar_parts(millis, offset_minutes)
+    return F.when(
+        parts["year"].isNotNull(), _variant_map([(k, parts[k]) for k in TIME_KEYS])
+    ).otherwise(F.create_map().cast(RECORD_TYPE))
 
 
 def _prefixer(prefix: str):
     return lambda k, _v: F.concat(F.lit(prefix), k)
 
 
-def flatten_parents(record: Column) -> Column:
-    """Lift members of ``ext`` and ``meta`` to ``ext_*``/``meta_*``; positions become integers."""
-    lifted = []
-    for parent in FLATTENED_PARENTS:
-        obj = as_object(record[parent])
-        prefixed = F.transform_keys(obj, _prefixer(parent + "_"))
-        lifted.append(F.coalesce(prefixed, F.create_map().cast(RECORD_TYPE)))
-    merged = F.map_concat(*lifted)
+def _whole_positions(k, v):
+    text = as_text(v)
+    return F.when(
+        F.array_contains(F.array(*[F.lit(n) for n in META_NUMBERS]), k),
+        F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint").cast("variant")),
+    ).otherwise(v)
 
-    def whole(k, v):
-        text = as_text(v)
-        return F.when(
-            F.array_contains(F.array(*[F.lit(n) for n in META_NUMBERS]), k),
-            F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint").cast("variant")),
-        ).otherwise(v)
 
-    numbered = F.transform_values(merged, whole)
-    kept = F.map_filter(
+def flattened(parents: dict[str, Column]) -> Column:
+    """``ext_*``/``meta_*`` members of the parent values; meta positions as whole numbers."""
+    lifted = []
+    for parent, value in parents.items():
+        prefixed = F.transform_keys(as_object(value), _prefixer(parent + "_"))
+        lifted.append(F.coalesce(prefixed, F.create_map().cast(RECORD_TYPE)))
+    numbered = F.transform_values(F.map_concat(*lifted), _whole_positions)
+    return F.map_filter(
         numbered,
         lambda k, v: v.isNotNull() | ~F.array_contains(F.array(*[F.lit(n) for n in META_NUMBERS]), k),
     )
-    return _set(record, kept, list(FLATTENED_PARENTS))
+
+
+def _keys(*names: str) -> Column:
+    return F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+
+
+def enrich_records(
+    records: DataFrame,
+    record: str,
+    lookup: RegionLookup | None,
+    steps: tuple[str, ...],
+    offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+) -> DataFrame:
+    """Apply the enrichment steps (in the order hoist_ab, time_parts, region, flatten) in one pass.
+
+    Each step reads its inputs as the earlier steps left them and later steps
+    win on a shared key, exactly as if the steps ran one after another; but
+    the record map is rebuilt once instead of once per step.
+    """
+    rec = F.col(record)
+    empty = F.create_map().cast(RECORD_TYPE)
+    if "hoist_ab" in steps:
+        records = with_record(records, "_lift", lifted_ab(rec["ab"]))
+        lift = F.col("_lift")
+    else:
+        lift = empty
+
+    def after_lift(key: str) -> Column:
+        return F.coalesce(lift[key], rec[key]) if "hoist_ab" in steps else rec[key]
+
+    staged = with_record(
+        records,
+        "_st",
+        F.struct(
+            lift.alias("lift"),
+            epoch_text_millis(after_lift("server_time")).alias("ms"),
+            after_lift("ip").alias("ip"),
+            after_lift("ext").alias("ext"),
+            after_lift("meta").alias("meta"),
+        ),
+    )
+    st = F.col("_st")
+    if "region" in steps:
+        names = {k: f"_rec_{k}" for k in REGION_KEYS}
+        staged = lookup.lookup(staged.withColumn("_rec_ip", as_text(st["ip"])), "_rec_ip", names)
+        ip = st["ip"]
+        cip = F.when(ip.isNotNull() & ~F.is_variant_null(ip), ip)
+        region_add = F.map_filter(
+            F.create_map(
+                F.lit("cip"), cip,
+                *[x for k in REGION_KEYS for x in (F.lit(k), F.col(names[k]).cast("variant"))],
+            ),
+            lambda _k, v: v.isNotNull(),
+        )
+        region_keys = _keys("cip", *REGION_KEYS)
+    else:
+        region_add, region_keys = empty, _keys()
+    time_add = time_additions(st["ms"], offset_minutes) if "time_parts" in steps else empty
+    if "flatten" in steps:
+        flat_add = flattened({"ext": st["ext"], "meta": st["meta"]})
+        flat_keys = F.array_union(F.map_keys(flat_add), _keys(*FLATTENED_PARENTS))
+    else:
+        flat_add, flat_keys = empty, _keys()
+    lift_add = st["lift"]
+    lift_keys = F.when(
+        F.size(lift_add) > 0, F.array_union(F.map_keys(lift_add), _keys("ab"))
+    ).otherwise(_keys())
+    # Materialise the additions and the key sets each later step claims, so
+    # the map_filter lambdas below read plain columns instead of
+    # re-evaluating these expressions for every entry of the record.
+    later_flat = flat_keys
+    later_region = F.array_union(region_keys, later_flat)
+    later_time = F.array_union(F.map_keys(time_add), later_region)
+    staged = with_record(
+        staged,
+        "_add",
+        F.struct(
+            lift_add.alias("lift"), time_add.alias("time"), region_add.alias("region"),
+            flat_add.alias("flat"), F.array_union(lift_keys, later_time).alias("k_all"),
+            later_time.alias("k_time"), later_region.alias("k_region"), later_flat.alias("k_flat"),
+        ),
+    )
+    add = F.col("_add")
+
+    def minus(m: Column, drop: Column) -> Column:
+        return F.map_filter(m, lambda k, _v: ~F.array_contains(drop, k))
+
+    final = F.map_concat(
+        minus(rec, add["k_all"]),
+        minus(add["lift"], add["k_time"]),
+        minus(add["time"], add["k_region"]),
+        minus(add["region"], add["k_flat"]),
+        add["flat"],
+    )
+    extra = [c for c in staged.columns if c.startswith("_rec_") or c in ("_st", "_add", "_lift")]
+    return with_record(staged, record, final).drop(*extra)
 
 
 def record_fields(records: DataFrame, record: str, keep: list[str], raw: str | None = None) -> DataFrame:

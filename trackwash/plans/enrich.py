@@ -13,15 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.operators.messages import admit_messages, dedupe_by_address
-from trackwash.operators.records import (
-    add_region,
-    add_time_parts,
-    with_record,
-    flatten_parents,
-    hoist_ab,
-    parse_record,
-    record_fields,
-)
+from trackwash.operators.records import enrich_records, parse_record, record_fields, with_record
 from trackwash.operators.region import RegionLookup
 from trackwash.plans.common import APP_OUTPUT_TOPIC, APP_TOPIC, OFFSET_MINUTES, Inputs
 
@@ -40,20 +32,11 @@ def enrich(
     steps: tuple[str, ...] = STEPS,
     offset_minutes: int = OFFSET_MINUTES,
 ) -> DataFrame:
-    """Apply the enrichment steps, in order, to the ``record`` column."""
-    out = records
-    for step in steps:
-        if step == "hoist_ab":
-            out = with_record(out, "record", hoist_ab(F.col("record")))
-        elif step == "time_parts":
-            out = add_time_parts(out, "record", offset_minutes)
-        elif step == "region":
-            out = add_region(out, "record", lookup)
-        elif step == "flatten":
-            out = with_record(out, "record", flatten_parents(F.col("record")))
-        else:
-            raise ValueError(f"unknown enrichment step {step!r}")
-    return out
+    """Apply the enrichment steps to the ``record`` column (always in the order of ``STEPS``)."""
+    unknown = set(steps) - set(STEPS)
+    if unknown:
+        raise ValueError(f"unknown enrichment steps {sorted(unknown)}")
+    return enrich_records(records, "record", lookup, tuple(s for s in STEPS if s in steps), offset_minutes)
 
 
 def encode_records(records: DataFrame, topic: str = APP_OUTPUT_TOPIC, key: str | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ class Tables:
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self["messages"]
+        from trackwash.operators.messages import spread_partitions
+
+        return spread_partitions(self["messages"])
 
     @cached_property
     def ip_ranges(self) -> DataFrame:
