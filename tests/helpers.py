@@ -8,6 +8,8 @@ def norm(v):
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc)
         return v.replace(tzinfo=None)
     return v
 

@@ -154,3 +154,79 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
         F.col(REASON).alias("reason"),
         F.col(FIELD).alias("field"),
     )
+
+
+# DuckDB statements of the same decoding over the message table (as view
+# ``messages``); the tests run them as an independent check.  ``typed``
+# holds one row per app_track message with its fate and the typed keys the
+# statements below use.
+
+_NUMBER_PATTERN = r"'-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?'"
+# DuckDB's JSON check accepts a comma before a closing bracket; JSON does not.
+_TRAILING_COMMA = r"',[ \t\r\n]*[}\]]'"
+
+
+def _duck_convertible(key: str, kind: str) -> str:
+    t = f"json_type(value, '$.{key}')"
+    s = f"json_extract_string(value, '$.{key}')"
+    if kind == "Boolean":
+        return f"({t} IS NULL OR {t} IN ('NULL', 'BOOLEAN') OR ({t} = 'VARCHAR' AND {s} IN ('true', 'false')))"
+    return (
+        f"({t} IS NULL OR {t} IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"OR ({t} = 'VARCHAR' AND regexp_full_match({s}, {_NUMBER_PATTERN})))"
+    )
+
+
+def _duck_whole(key: str) -> str:
+    t = f"json_type(value, '$.{key}')"
+    s = f"json_extract_string(value, '$.{key}')"
+    return (
+        f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN 0 "
+        f"ELSE CAST(trunc(CAST({s} AS DECIMAL(38, 9))) AS BIGINT) END"
+    )
+
+
+_CHECKED = [
+    ("dur", "Long"), ("eid", "Long"), ("et", "Long"), ("lt", "Long"), ("server_time", "Long"),
+    ("vt", "Long"), ("gender", "Integer"), ("paid", "Boolean"), ("amount", "Double"),
+]
+_FIRST_BAD = "CASE " + " ".join(
+    f"WHEN NOT {_duck_convertible(k, kind)} THEN '{k}'" for k, kind in _CHECKED
+) + " END"
+
+DECODED_APP_TRACK_CTE = f"""
+topic_rows AS (SELECT kpart, pos, value, ingest_time FROM messages WHERE topic = 'app_track'),
+parsed AS (
+  SELECT *, CASE WHEN value IS NULL OR length(value) = 0 THEN 'empty'
+                 WHEN NOT json_valid(value) OR regexp_matches(value, {_TRAILING_COMMA}) THEN 'not_json'
+                 WHEN json_type(value) <> 'OBJECT' THEN 'not_object' END AS state
+  FROM topic_rows
+),
+typed AS (
+  SELECT kpart, pos, value, ingest_time,
+         CASE WHEN state IS NOT NULL THEN state WHEN {_FIRST_BAD} IS NOT NULL THEN 'bad_type' END AS reason,
+         CASE WHEN state IS NULL THEN {_FIRST_BAD} END AS field,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN {_duck_whole('eid')} END AS eid,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN json_extract_string(value, '$.clt') END AS clt,
+         strftime((ingest_time AT TIME ZONE 'UTC') + INTERVAL 8 HOUR, '%Y%m%d') AS dt
+  FROM parsed
+)
+"""
+
+QUARANTINED_MESSAGES_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE}
+SELECT kpart, pos, value, reason, field FROM typed WHERE reason IS NOT NULL AND reason <> 'empty'
+"""
+
+CLIENT_ID_ROWS_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE}
+SELECT DISTINCT kpart, pos, clt FROM typed WHERE reason IS NULL AND clt IS NOT NULL AND clt <> ''
+"""
+
+FIRST_COPY_PER_EVENT_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE},
+distinct_rows AS (SELECT DISTINCT kpart, pos, eid, ingest_time FROM typed WHERE reason IS NULL AND eid <> 0)
+SELECT eid, arg_min(kpart, (ingest_time, kpart, pos)) AS kpart, arg_min(pos, (ingest_time, kpart, pos)) AS pos,
+       min(ingest_time) AS ingest_time, count(*) AS copies
+FROM distinct_rows GROUP BY eid
+"""

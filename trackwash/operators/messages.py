@@ -39,3 +39,13 @@ def dedupe_by_address(df: DataFrame, address=ADDRESS) -> DataFrame:
     narrowest projection that still has the address columns.
     """
     return df.dropDuplicates(list(address))
+
+
+# DuckDB statements of the same results over the message table (as view
+# ``messages``); the tests run them as an independent check.
+ADMITTED_MESSAGES_SQL = """
+SELECT kpart, pos, msg_key, value, ingest_time FROM messages
+WHERE topic = 'app_track' AND value IS NOT NULL AND length(value) > 0
+"""
+
+DISTINCT_ADDRESSES_SQL = "SELECT DISTINCT topic, kpart, pos, msg_key, value, ingest_time FROM messages"

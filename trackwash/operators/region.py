@@ -153,3 +153,29 @@ class RegionLookup:
         )
         joined = keyed.join(resolved, keyed["_ipn"] == resolved["_hit_n"], "left")
         return joined.select(*df.columns, *self.places(F.col("_hit").isNotNull(), names))
+
+
+# DuckDB statement of the same statuses over the range table (as view
+# ``ip_ranges``); the tests run it as an independent check.
+RANGE_STATUS_SQL = """
+WITH lines AS (SELECT DISTINCT ip_start, ip_end, country, province, city FROM ip_ranges),
+good AS (
+  SELECT * FROM lines
+  WHERE ip_start IS NOT NULL AND ip_end IS NOT NULL AND ip_start <= ip_end
+    AND ip_start BETWEEN 0 AND 4294967295 AND ip_end BETWEEN 0 AND 4294967295
+),
+shared AS (
+  SELECT DISTINCT a.ip_start, a.ip_end, a.country, a.province, a.city
+  FROM good a JOIN good b
+    ON a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end
+   AND (a.ip_start, a.ip_end, a.country, a.province, a.city)
+       IS DISTINCT FROM (b.ip_start, b.ip_end, b.country, b.province, b.city)
+)
+SELECT l.*, CASE WHEN g.ip_start IS NULL THEN 'bad'
+                 WHEN s.ip_start IS NOT NULL THEN 'overlap' ELSE 'ok' END AS status
+FROM lines l
+LEFT JOIN good g ON (l.ip_start, l.ip_end, l.country, l.province, l.city)
+                    IS NOT DISTINCT FROM (g.ip_start, g.ip_end, g.country, g.province, g.city)
+LEFT JOIN shared s ON (l.ip_start, l.ip_end, l.country, l.province, l.city)
+                      IS NOT DISTINCT FROM (s.ip_start, s.ip_end, s.country, s.province, s.city)
+"""

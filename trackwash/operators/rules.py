@@ -251,3 +251,122 @@ class RuleCatalog:
 def group_concat(values) -> "F.Column":
     """Comma-join of a group's non-NULL values in ascending order; '' for an all-NULL group."""
     return F.array_join(F.array_sort(F.collect_list(values)), ",")
+
+
+# DuckDB statements of the same results over the catalog tables (as views
+# named like the tables); the tests run them as an independent check.
+
+EXPLODED_FIELD_IDS_SQL = """
+SELECT pipeline_id, TRY_CAST(trim(input_field_ids) AS BIGINT) AS input_field_id,
+       TRY_CAST(trim(f) AS BIGINT) AS output_field_id, udf_id
+FROM transform_rules, unnest(string_split(output_field_ids, ',')) AS t(f)
+WHERE TRY_CAST(trim(f) AS BIGINT) IS NOT NULL
+"""
+
+RESOLVED_VALIDATION_RULES_SQL = """
+SELECT v.pipeline_id, t.topic_name AS input_topic, v.filter_sql
+FROM validation_rules v
+JOIN route_config r ON r.pipeline_id = v.pipeline_id
+JOIN topic_catalog t ON t.topic_id = r.input_topic_id
+"""
+
+_RESOLVED_RULES_CTE = """
+resolved AS (
+  SELECT tr.pipeline_id, it.topic_name AS input_topic, ot.topic_name AS output_topic,
+         r.output_topic_id, f.field_id AS input_field_id, f.field_name AS input_field,
+         tr.output_field_ids, u.udf_name
+  FROM transform_rules tr
+  JOIN topic_fields f ON f.field_id = TRY_CAST(trim(tr.input_field_ids) AS BIGINT)
+  JOIN route_config r ON r.pipeline_id = tr.pipeline_id
+  JOIN topic_catalog ot ON ot.topic_id = r.output_topic_id
+  JOIN topic_catalog it ON it.topic_id = f.topic_id
+  LEFT JOIN udf_catalog u ON u.udf_id = tr.udf_id
+),
+outputs AS (
+  SELECT s.pipeline_id, s.input_topic, s.output_topic, s.input_field_id, s.input_field, s.udf_name,
+         o.field_id AS output_field_id, o.field_name AS output_field, o.field_type AS output_type
+  FROM resolved s, unnest(string_split(s.output_field_ids, ',')) AS t(f)
+  JOIN topic_fields o ON o.field_id = TRY_CAST(trim(t.f) AS BIGINT) AND o.topic_id = s.output_topic_id
+),
+fanout AS (
+  SELECT input_topic, udf_name, count(*) AS n FROM outputs WHERE udf_name IS NOT NULL
+  GROUP BY input_topic, udf_name
+),
+kinds AS (
+  SELECT s.pipeline_id, s.input_field_id, s.udf_name,
+         CASE WHEN s.udf_name IS NULL THEN 'plain' WHEN f.n > 1 THEN 'many' ELSE 'one' END AS kind
+  FROM resolved s LEFT JOIN fanout f ON f.input_topic = s.input_topic AND f.udf_name = s.udf_name
+)
+"""
+
+RESOLVED_TRANSFORM_RULES_SQL = f"""
+WITH {_RESOLVED_RULES_CTE}
+SELECT pipeline_id, input_topic, output_topic, input_field_id, input_field, output_field_ids, udf_name
+FROM resolved
+"""
+
+RESOLVED_OUTPUT_FIELDS_SQL = f"WITH {_RESOLVED_RULES_CTE} SELECT * FROM outputs"
+
+FUNCTION_FANOUT_SQL = f"WITH {_RESOLVED_RULES_CTE} SELECT * FROM fanout"
+
+CLASSIFIED_RULES_SQL = f"WITH {_RESOLVED_RULES_CTE} SELECT * FROM kinds"
+
+FIELDS_BY_FANOUT_SQL = f"""
+WITH {_RESOLVED_RULES_CTE}
+SELECT o.output_topic, o.output_field_id, o.output_field, k.kind
+FROM outputs o JOIN kinds k ON k.pipeline_id = o.pipeline_id AND k.input_field_id = o.input_field_id
+WHERE k.kind IN ('many', 'one')
+"""
+
+UNION_OUTPUT_FIELDS_SQL = f"""
+WITH {_RESOLVED_RULES_CTE},
+both_kinds AS (
+  SELECT output_topic, output_field_id, output_field FROM outputs WHERE udf_name IS NULL
+  UNION ALL
+  SELECT output_topic, output_field_id, output_field FROM outputs WHERE udf_name IS NOT NULL
+)
+SELECT output_topic, string_agg(output_field, ',' ORDER BY output_field_id) AS columns
+FROM both_kinds GROUP BY output_topic
+"""
+
+GROUP_CONCAT_FIELDS_SQL = f"""
+WITH {_RESOLVED_RULES_CTE}
+SELECT output_topic, coalesce(string_agg(output_field, ',' ORDER BY output_field), '') AS fields
+FROM outputs GROUP BY output_topic
+"""
+
+DISTINCT_ROUTES_SQL = f"WITH {_RESOLVED_RULES_CTE} SELECT DISTINCT input_topic, output_topic FROM resolved"
+
+RULE_LINEAGE_SQL = f"""
+WITH {_RESOLVED_RULES_CTE},
+per_rule AS (SELECT pipeline_id, input_field_id, count(*) AS k FROM outputs GROUP BY ALL)
+SELECT o.output_topic, o.output_field,
+       CASE WHEN o.udf_name IS NULL THEN o.input_field
+            WHEN p.k > 1 THEN o.udf_name || '(' || o.input_field || ')[''' || o.output_field || ''']'
+            ELSE o.udf_name || '(' || o.input_field || ')' END AS source
+FROM outputs o JOIN per_rule p USING (pipeline_id, input_field_id)
+"""
+
+CATALOG_PROBLEMS_SQL = """
+WITH rules AS (
+  SELECT tr.*, r.input_topic_id, r.output_topic_id, TRY_CAST(trim(tr.input_field_ids) AS BIGINT) AS fid
+  FROM transform_rules tr JOIN route_config r ON r.pipeline_id = tr.pipeline_id
+)
+SELECT DISTINCT * FROM (
+  SELECT 'unknown_output_field' AS problem, TRY_CAST(trim(t.f) AS BIGINT) AS item_id, r.pipeline_id
+  FROM rules r, unnest(string_split(r.output_field_ids, ',')) AS t(f)
+  WHERE TRY_CAST(trim(t.f) AS BIGINT) IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM topic_fields o WHERE o.field_id = TRY_CAST(trim(t.f) AS BIGINT) AND o.topic_id = r.output_topic_id)
+  UNION ALL
+  SELECT 'unknown_function', tr.udf_id, tr.pipeline_id FROM transform_rules tr
+  WHERE tr.udf_id IS NOT NULL AND tr.udf_id NOT IN (SELECT udf_id FROM udf_catalog)
+  UNION ALL
+  SELECT 'input_field_not_in_input_topic', r.fid, r.pipeline_id
+  FROM rules r JOIN topic_fields f ON f.field_id = r.fid WHERE f.topic_id <> r.input_topic_id
+  UNION ALL
+  SELECT 'field_type_missing', field_id, NULL FROM topic_fields WHERE field_type IS NULL
+  UNION ALL
+  SELECT 'topic_without_route', topic_id, NULL FROM topic_catalog
+  WHERE topic_id NOT IN (SELECT input_topic_id FROM route_config UNION SELECT output_topic_id FROM route_config)
+)
+"""
