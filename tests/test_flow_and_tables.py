@@ -62,3 +62,11 @@ def test_device_profiles_merge_newer_wins(spark):
     later = tables.device_profiles(rows.where("kpart = 0 and offset = 1").withColumn("ingest_time", ts(F.lit("2026-03-05 00:00:00"))).withColumn("uid", F.lit("u9")))
     merged = tables.merge_device_profiles(tables.device_profiles(rows), later).first()
     assert merged.uid == "u9" and merged.messages == 4
+
+
+def test_reject_reasons_add_up_to_quarantine(spark, sf001):
+    from trackwash.plans.cleanse import quarantine_rejects_job, reject_reasons_by_day_job
+
+    by_day = reject_reasons_by_day_job(spark, sf001)
+    assert sum(r.messages for r in by_day.collect()) == quarantine_rejects_job(spark, sf001).count()
+    assert {r.reason for r in by_day.collect()} <= {"not_json", "not_object", "bad_type"}
