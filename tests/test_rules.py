@@ -104,3 +104,10 @@ def test_rule_transform_web_region_map(spark, sf001):
     sample = rows.where(F.col("region")["country"] == "unknown").first()
     assert set(sample.region) <= {"cip", "country", "province", "city"}
     assert rows.where(F.col("region").isNull()).count() == 0
+
+
+def test_repeated_rule_row_is_one_rule(spark):
+    cat = small_catalog(spark, udfs=((1, "upper"),), rules=((10, "1", "2", 1), (10, "1", "2", 1)))
+    (route,) = RJ.compile_routes(spark, cat)
+    assert [(o.output_field, o.rule_outputs) for o in route.outputs] == [("parts", 1)]
+    assert [tuple(r) for r in cat.rule_lineage_report().collect()] == [("out", "parts", "upper(server_time)")]

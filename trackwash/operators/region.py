@@ -101,6 +101,7 @@ class RegionLookup:
         self.broadcast_rows = broadcast_rows
         self.ranges = ranges if validated else usable_ranges(ranges, shift)
         self._broadcastable: bool | None = None
+        self._cached = False
         self._buckets = _explode_buckets(self.ranges.select(*RANGE_COLUMNS), shift).select(
             F.col("bucket").alias("_r_bucket"),
             F.col("ip_start").alias("_r_start"),
@@ -110,9 +111,17 @@ class RegionLookup:
 
     @property
     def broadcastable(self) -> bool:
+        """Whether the exploded ranges fit the broadcast bound (checked once).
+
+        A table that fits is small, so it is cached for the join that follows
+        (and for every micro-batch of a stream) instead of being validated
+        again.
+        """
         if self._broadcastable is None:
-            bound = self.ranges.count() + (1 << (32 - self.shift))
-            self._broadcastable = bound <= self.broadcast_rows
+            n = self.ranges.count()
+            self._broadcastable = n + (1 << (32 - self.shift)) <= self.broadcast_rows
+            if self._broadcastable:
+                self._buckets = self._buckets.cache()
         return self._broadcastable
 
     def _match(self, keyed: DataFrame, buckets: DataFrame) -> DataFrame:

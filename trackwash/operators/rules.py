@@ -178,8 +178,11 @@ class RuleCatalog:
         )
 
     def rule_outputs(self) -> DataFrame:
-        """Resolved output fields with the per-rule output count that decides map expansion."""
-        fields = self.resolve_output_fields()
+        """Resolved output fields with the per-rule output count that decides map expansion.
+
+        A rule row stored twice is still one rule, so its outputs are counted once.
+        """
+        fields = self.resolve_output_fields().distinct()
         per_rule = fields.groupBy("pipeline_id", "input_field_id").agg(
             F.count(F.lit(1)).alias("rule_outputs")
         )
@@ -339,8 +342,10 @@ DISTINCT_ROUTES_SQL = f"WITH {_RESOLVED_RULES_CTE} SELECT DISTINCT input_topic,
 
 RULE_LINEAGE_SQL = f"""
 WITH {_RESOLVED_RULES_CTE},
-per_rule AS (SELECT pipeline_id, input_field_id, count(*) AS k FROM outputs GROUP BY ALL)
-SELECT o.output_topic, o.output_field,
+per_rule AS (
+  SELECT pipeline_id, input_field_id, count(DISTINCT output_field_id) AS k FROM outputs GROUP BY ALL
+)
+SELECT DISTINCT o.output_topic, o.output_field,
        CASE WHEN o.udf_name IS NULL THEN o.input_field
             WHEN p.k > 1 THEN o.udf_name || '(' || o.input_field || ')[''' || o.output_field || ''']'
             ELSE o.udf_name || '(' || o.input_field || ')' END AS source
