@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.helpers import bag, diff

@@ -19,7 +19,7 @@ from trackwash.functions import (
     event_time_text,
     lenient_whole,
 )
-from trackwash.operators.decode import FIELD, REASON, accepted, quarantine_rows
+from trackwash.operators.decode import FIELD, REASON, quarantine_rows
 from trackwash.operators.filters import require_client_id
 from trackwash.operators.messages import dedupe_by_address
 from trackwash.operators.region import RegionLookup
@@ -123,10 +123,6 @@ def route_output_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return encode_messages(cleanse_events_job(spark, folder), APP_OUTPUT_TOPIC, CLEANSED_COLUMNS)
 
 
-def quarantine_and_accept(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return accepted(decoded), quarantine_rows(decoded)
-
-
 def reject_reasons_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined app_track messages per broker day at UTC+8, reason and first bad field."""
     from trackwash.plans.reports import local_day

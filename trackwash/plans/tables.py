@@ -38,7 +38,19 @@ def merge_clean_events(spark: SparkSession, table: str, rows: DataFrame) -> int:
     fresh = dedupe_by_address(rows.select(*CLEAN_KEY, *CLEANSED_COLUMNS), CLEAN_KEY)
     existing = _read_or_none(spark, table)
     if existing is not None:
-        fresh = fresh.join(existing.select(*CLEAN_KEY), CLEAN_KEY, "left_anti")
+        # An address always lands in the same day partition, so only the
+        # stored days that the new rows touch are read (the distinct days are
+        # a handful of values, however many rows they hold).
+        days = [tuple(r) for r in fresh.select(*CLEAN_PARTITIONS).distinct().collect()]
+        touched = F.lit(False)
+        for y, m, d in days:
+            touched = touched | (
+                F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m) & F.col("day").eqNullSafe(d)
+            )
+        stored = existing.where(touched).select(
+            *[F.col(c).cast("bigint").alias(c) for c in CLEAN_PARTITIONS], *CLEAN_KEY
+        )
+        fresh = fresh.join(stored, [*CLEAN_PARTITIONS, *CLEAN_KEY], "left_anti")
     fresh = fresh.cache()
     try:
         added = fresh.count()

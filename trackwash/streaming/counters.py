@@ -9,7 +9,6 @@ sums.  ``flush`` upserts the totals into the counter table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,5 +89,3 @@ def current_counters(spark: SparkSession, table_root: str) -> DataFrame | None:
 def due(now: datetime, every: int = FLUSH_EVERY_MINUTES) -> bool:
     return now.minute % every == 0
 
-
-Clock = Callable[[DataFrame], datetime]
