@@ -153,3 +153,11 @@ def test_typed_nested_child_defaults(spark):
     schema = PayloadSchema.from_declaration({"p": {"n": "Long"}})
     rows = decode_values(spark, ['{}', '{"p":{}}', '{"p":"{\\"n\\": 5}"}'], schema)
     assert [r["p__n"] for r in rows] == [None, 0, 5]
+
+
+def test_expand_map_fields(spark):
+    from trackwash.operators.filters import expand_map_fields
+
+    df = spark.createDataFrame([({"country": "A", "city": "B"},)], "m map<string,string>")
+    row = expand_map_fields(df, "m", ["country", "province"]).first()
+    assert row.asDict() == {"country": "A", "province": None}

@@ -14,6 +14,12 @@ def require_client_id(events: DataFrame, column: str = "clt") -> DataFrame:
     return events.where(c.isNotNull() & (c != F.lit("")))
 
 
+def expand_map_fields(df: DataFrame, column: str, keys: list[str], drop: bool = True) -> DataFrame:
+    """Turn chosen keys of a map column into columns named by the keys (missing key gives NULL)."""
+    out = df.select("*", *[F.col(column)[k].alias(k) for k in keys])
+    return out.drop(column) if drop else out
+
+
 def all_predicates(predicates: list[str | None]) -> Column | None:
     """AND of the non-NULL SQL predicates; None when there are none (keep every row)."""
     exprs = [F.expr(p) for p in predicates if p is not None]
