@@ -33,9 +33,7 @@ def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Dat
     users = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
     devices = None
     for _ in range(max_rounds):
-        devices = (
-            edges.join(users, "uid").groupBy("clt").agg(F.min("label").alias("label")).checkpoint()
-        )
+        devices = edges.join(users, "uid").groupBy("clt").agg(F.min("label").alias("label"))
         proposed = edges.join(devices, "clt").groupBy("uid").agg(F.min("label").alias("new"))
         updated = (
             users.join(proposed, "uid", "left")
@@ -49,7 +47,7 @@ def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[Dat
         changed = updated.where("changed").limit(1).count()
         users = updated.drop("changed")
         if changed == 0:
-            return users, devices
+            return users, devices.checkpoint()
     raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
 
 

@@ -8,7 +8,7 @@ loads split into pieces all leave the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -51,14 +51,11 @@ def merge_clean_events(spark: SparkSession, table: str, rows: DataFrame) -> int:
             *[F.col(c).cast("bigint").alias(c) for c in CLEAN_PARTITIONS], *CLEAN_KEY
         )
         fresh = fresh.join(stored, [*CLEAN_PARTITIONS, *CLEAN_KEY], "left_anti")
-    fresh = fresh.cache()
-    try:
-        added = fresh.count()
-        if added or existing is None:
-            fresh.write.mode("append").partitionBy(*CLEAN_PARTITIONS).parquet(table)
-    finally:
-        fresh.unpersist()
-    return added
+    written = Observation("clean_events_merge")
+    fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
+        *CLEAN_PARTITIONS
+    ).parquet(table)
+    return written.get["rows"]
 
 
 def read_clean_events(spark: SparkSession, table: str) -> DataFrame:
