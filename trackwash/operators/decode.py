@@ -208,6 +208,11 @@ typed AS (
          CASE WHEN state IS NULL THEN {_FIRST_BAD} END AS field,
          CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN {_duck_whole('eid')} END AS eid,
          CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN json_extract_string(value, '$.clt') END AS clt,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN json_extract_string(value, '$.ip') END AS ip,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN {_duck_whole('server_time')} END AS server_time,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN {_duck_whole('et')} END AS et,
+         CASE WHEN state IS NULL AND {_FIRST_BAD} IS NULL THEN CAST({_duck_whole('gender')} AS INTEGER) END
+           AS gender,
          strftime((ingest_time AT TIME ZONE 'UTC') + INTERVAL 8 HOUR, '%Y%m%d') AS dt
   FROM parsed
 )
@@ -223,6 +228,48 @@ WITH {DECODED_APP_TRACK_CTE}
 SELECT DISTINCT kpart, pos, clt FROM typed WHERE reason IS NULL AND clt IS NOT NULL AND clt <> ''
 """
 
+_ACCEPTED = "FROM typed WHERE reason IS NULL"
+
+IP_NUMBERS_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE},
+ips AS (SELECT DISTINCT ip {_ACCEPTED}),
+parts AS (SELECT ip, string_split(ip, '.') AS o FROM ips)
+SELECT ip, CASE WHEN regexp_full_match(ip, '[0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}[.][0-9]{{1,3}}')
+                 AND CAST(o[1] AS BIGINT) <= 255 AND CAST(o[2] AS BIGINT) <= 255
+                 AND CAST(o[3] AS BIGINT) <= 255 AND CAST(o[4] AS BIGINT) <= 255
+            THEN CAST(o[1] AS BIGINT) * 16777216 + CAST(o[2] AS BIGINT) * 65536
+                 + CAST(o[3] AS BIGINT) * 256 + CAST(o[4] AS BIGINT) END AS ip_number
+FROM parts
+"""
+
+SERVER_TIME_PARTS_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE},
+v AS (SELECT DISTINCT server_time {_ACCEPTED}),
+t AS (
+  SELECT server_time,
+         make_timestamp((CASE WHEN length(CAST(server_time AS VARCHAR)) = 10 THEN server_time * 1000
+                              ELSE server_time END) * 1000) + INTERVAL 8 HOUR AS local
+  FROM v
+)
+SELECT server_time, CAST(year(local) AS BIGINT) AS year, CAST(month(local) AS BIGINT) AS month,
+       CAST(day(local) AS BIGINT) AS day, CAST(hour(local) AS BIGINT) AS hour,
+       CAST(minute(local) AS BIGINT) AS minute
+FROM t
+"""
+
+EVENT_TIME_TEXT_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE}
+SELECT et, strftime(make_timestamp(et * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS event_time
+FROM (SELECT DISTINCT et {_ACCEPTED})
+"""
+
+GENDER_LABELS_SQL = f"""
+WITH {DECODED_APP_TRACK_CTE}
+SELECT DISTINCT kpart, pos, gender,
+       CASE WHEN gender IS NULL THEN NULL WHEN gender = 0 THEN '女' WHEN gender = 1 THEN '男' ELSE 'ukn' END AS sex
+{_ACCEPTED}
+"""
+
 FIRST_COPY_PER_EVENT_SQL = f"""
 WITH {DECODED_APP_TRACK_CTE},
 distinct_rows AS (SELECT DISTINCT kpart, pos, eid, ingest_time FROM typed WHERE reason IS NULL AND eid <> 0)
