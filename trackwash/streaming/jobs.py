@@ -147,6 +147,21 @@ class RuleStream:
         out = read_batches(self.spark, self.output_path(output_topic))
         return None if out is None else out.drop("batch_id")
 
+    def messages(self) -> DataFrame | None:
+        """Every route's written rows as ``topic, msg_key, value`` JSON messages."""
+        out = None
+        for route in self.job.routes:
+            rows = self.rows(route.output_topic)
+            if rows is None:
+                continue
+            encoded = rows.select(
+                F.lit(route.output_topic).alias("topic"),
+                F.lit(None).cast("string").alias("msg_key"),
+                F.to_json(F.struct(*rows.columns)).alias("value"),
+            )
+            out = encoded if out is None else out.unionByName(encoded)
+        return out
+
 
 class EnrichStream:
     """The schemaless job per micro-batch: enriched JSON messages and counters."""

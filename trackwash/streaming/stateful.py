@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from trackwash.operators.decode import accepted, decode_payloads
 from trackwash.operators.messages import admit_messages
 from trackwash.operators.records import parse_record, server_time_millis, with_record
 from trackwash.plans.common import APP_TOPIC, WEB_TOPIC
 from trackwash.spec import APP_TRACK_SCHEMA
+from trackwash.streaming.batches import DEFAULT_TRIGGER, read_batches, write_batch
 
 WINDOW = "5 minutes"
 # Broker replays carry the broker time of the original record, so they fall
@@ -54,3 +56,64 @@ def dedupe_events(
     rows = accepted(decode_payloads(admit_messages(messages, topic), APP_TRACK_SCHEMA))
     rows = rows.where(F.col("eid") != 0).select("eid", "kpart", F.col("offset").alias("pos"), "ingest_time")
     return rows.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["eid"])
+
+
+class WindowedCountsStream:
+    """Runs ``windowed_event_counts`` and keeps the latest complete result.
+
+    The aggregation runs in complete mode, so every micro-batch carries the
+    whole (small) window table; each one is written to its own batch folder
+    and the newest folder is the current result.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, window: str = WINDOW):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.window = window
+        self.result = f"{self.root}/windows"
+        self.checkpoint = f"{self.root}/checkpoint"
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, self.result, batch_id)
+
+    def start(self, messages: DataFrame, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        writer = (
+            windowed_event_counts(messages, window=self.window)
+            .writeStream.outputMode("complete")
+            .foreachBatch(self.handle)
+            .option("checkpointLocation", self.checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+        return writer.start()
+
+    def rows(self) -> DataFrame | None:
+        batches = read_batches(self.spark, self.result)
+        if batches is None:
+            return None
+        latest = batches.agg(F.max("batch_id")).first()[0]
+        return batches.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+class DedupeStream:
+    """Runs ``dedupe_events`` into a parquet folder with the file sink (exactly-once)."""
+
+    def __init__(self, spark: SparkSession, root: str, delay: str = RETRY_DELAY):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.delay = delay
+        self.output = f"{self.root}/events"
+        self.checkpoint = f"{self.root}/checkpoint"
+
+    def start(self, messages: DataFrame, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+        writer = (
+            dedupe_events(messages, delay=self.delay)
+            .writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", self.output)
+            .option("checkpointLocation", self.checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+        return writer.start()
+
+    def rows(self) -> DataFrame | None:
+        return read_batches(self.spark, self.output)
