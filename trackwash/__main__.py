@@ -37,6 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, ...)")
+    parser.add_argument(
+        "--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"],
+        help="what to do when the output exists (it is never overwritten)",
+    )
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -49,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     from trackwash.session import build_session
 
     spark = build_session(f"trackwash-{args.job}", master=args.master)
-    available[args.job](spark, args.folder).write.mode("overwrite").format(args.format).save(args.output)
+    available[args.job](spark, args.folder).write.mode(args.mode).format(args.format).save(args.output)
     return 0
 
 

@@ -120,7 +120,7 @@ def device_profile_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     updates = device_profiles(dedupe_by_address(rows, ["kpart", "offset"]))
     table = new_work_dir(spark, "device_profiles") + "/table"
-    merge_device_profiles(_read_or_none(spark, table), updates).write.mode("overwrite").parquet(table)
+    merge_device_profiles(_read_or_none(spark, table), updates).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table).select(
         "clt", *DEVICE_ATTRIBUTES, "first_seen", "last_seen", "messages"
     )

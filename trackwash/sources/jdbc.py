@@ -9,6 +9,8 @@ write raises instead of being logged and dropped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwash.operators.rules import RuleCatalog
@@ -35,14 +37,17 @@ def merge_statement(target: str, staging: str) -> str:
 
 
 def upsert_counters_jdbc(
-    counters: DataFrame, url: str, target: str, staging: str, execute, **properties: str
+    counters: DataFrame, url: str, target: str, staging_prefix: str, execute, **properties: str
 ) -> None:
-    """Stage ``counters`` and merge them into ``target``.
+    """Stage ``counters`` in a new table and merge them into ``target``.
 
-    ``execute`` runs one SQL statement on the database (for example through
-    the driver's own connection); any failure propagates to the caller.
+    The staging table gets a fresh name (``<staging_prefix>_<id>``), is created
+    by this call and dropped by it after the merge.  ``execute`` runs one SQL
+    statement on the database; any failure propagates to the caller.
     """
+    staging = f"{staging_prefix}_{uuid.uuid4().hex[:12]}"
     counters.select("dt", "topic", "num_in", "num_out").write.format("jdbc").option("url", url).option(
         "dbtable", staging
-    ).options(**properties).mode("overwrite").save()
+    ).options(**properties).mode("errorifexists").save()
     execute(merge_statement(target, staging))
+    execute(f"DROP TABLE {staging}")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -12,26 +14,37 @@ DEFAULT_TRIGGER = "5 seconds"
 
 
 def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+    """A new folder for one attempt at writing a batch's output."""
+    return f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Idempotent per-batch write: a replayed batch overwrites its own folder."""
-    writer = df.write.mode("overwrite")
+    """Write one attempt of a batch into a folder of its own; nothing is ever overwritten.
+
+    A batch replayed after a failure is written again as a second attempt;
+    readers keep one successful attempt per batch id.  A failed attempt leaves
+    no data files, because the output commit happens only when the write
+    succeeds.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Union of all per-batch outputs under ``root`` (``batch_id`` becomes a column)."""
+    """All per-batch outputs under ``root``, one attempt per batch id (``batch_id`` is a column)."""
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(root)
+        rows = reader.parquet(root)
     except AnalysisException:
         return None
+    if "attempt" not in rows.columns:
+        return rows
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start(

@@ -9,6 +9,7 @@ sums.  ``flush`` upserts the totals into the counter table.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trackwash.plans.flow import COUNTER_COLUMNS, COUNTER_KEY, merge_counters, save_counters
-from trackwash.streaming.batches import write_batch
+from trackwash.streaming.batches import read_batches, write_batch
 
 FLUSH_EVERY_MINUTES = 5
 
@@ -44,9 +45,8 @@ class FlowLedger:
         write_batch(counts.select(*COUNTER_COLUMNS), self.ledger, batch_id)
 
     def batch_totals(self) -> DataFrame:
-        try:
-            rows = self.spark.read.parquet(self.ledger)
-        except AnalysisException:
+        rows = read_batches(self.spark, self.ledger)
+        if rows is None:
             return self.spark.createDataFrame([], "dt string, topic string, num_in bigint, num_out bigint")
         return rows.groupBy(*COUNTER_KEY).agg(
             F.sum("num_in").alias("num_in"), F.sum("num_out").alias("num_out")
@@ -71,7 +71,7 @@ class FlowLedger:
         """
         previous = current_counters(self.spark, table_root)
         base = previous if previous is not None else saved
-        path = f"{table_root.rstrip('/')}/version={version:012d}"
+        path = f"{table_root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex}"
         save_counters(merge_counters(base, self.totals()), path)
         return path
 
