@@ -117,30 +117,30 @@ class RuleStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("topic").isin(self.topics)).persist()
+        outs: list[DataFrame] = []
         try:
             if rows.isEmpty():
                 return
             day = local_day(F.col("ingest_time"))
-            counts = rows.groupBy("topic", day.alias("dt")).agg(F.count(F.lit(1)).alias("num_in"))
+            counts = rows.groupBy(
+                F.col("topic"), day.alias("dt")
+            ).agg(F.count(F.lit(1)).alias("num_in"), F.lit(0).cast("bigint").alias("num_out"))
             for route in self.job.routes:
                 decoded = self.job.decoded(rows, route.input_topic).withColumn("_dt", day)
                 out = apply_route(decoded, route, self.lookup, carry=["_dt"]).persist()
-                try:
-                    write_batch(out.drop("_dt"), self.output_path(route.output_topic), batch_id)
-                    written = out.groupBy(F.col("_dt").alias("dt")).agg(
-                        F.count(F.lit(1)).alias("num_out")
-                    ).withColumn("topic", F.lit(route.input_topic)).collect()
-                finally:
-                    out.unpersist()
-                counts = counts.join(
-                    self.spark.createDataFrame(written, "dt string, num_out bigint, topic string")
-                    if written else self.spark.createDataFrame([], "dt string, num_out bigint, topic string"),
-                    ["topic", "dt"], "left",
-                ).withColumnRenamed("num_out", f"out_{route.pipeline_id}")
-            outs = [c for c in counts.columns if c.startswith("out_")]
-            total = sum((F.coalesce(F.col(c), F.lit(0)) for c in outs), F.lit(0))
-            self.ledger.record(counts.select("dt", "topic", "num_in", total.alias("num_out")), batch_id)
+                outs.append(out)
+                write_batch(out.drop("_dt"), self.output_path(route.output_topic), batch_id)
+                written = out.groupBy(F.col("_dt").alias("dt")).agg(
+                    F.lit(0).cast("bigint").alias("num_in"), F.count(F.lit(1)).alias("num_out")
+                )
+                counts = counts.unionByName(written.withColumn("topic", F.lit(route.input_topic)))
+            totals = counts.groupBy("dt", "topic").agg(
+                F.sum("num_in").alias("num_in"), F.sum("num_out").alias("num_out")
+            )
+            self.ledger.record(totals, batch_id)
         finally:
+            for out in outs:
+                out.unpersist()
             rows.unpersist()
 
     def rows(self, output_topic: str) -> DataFrame | None:
