@@ -16,6 +16,8 @@ from trackwash.functions.timeparts import DEFAULT_OFFSET_MINUTES, calendar_parts
 from trackwash.operators.region import RegionLookup
 
 RECORD_TYPE = "map<string,variant>"
+ADDITIONS = "_additions"
+CLAIMED = "_claimed_keys"
 TIME_KEYS = ("year", "month", "day", "hour", "minute")
 REGION_KEYS = ("country", "province", "city")
 FLATTENED_PARENTS = ("ext", "meta")
@@ -218,26 +220,65 @@ def enrich_records(
     def minus(m: Column, drop: Column) -> Column:
         return F.map_filter(m, lambda k, _v: ~F.array_contains(drop, k))
 
-    final = F.map_concat(
-        minus(rec, add["k_all"]),
+    # The additions are small maps, so filtering them with a lambda is cheap;
+    # the record itself is only filtered when the final map is asked for.
+    additions = F.map_concat(
         minus(add["lift"], add["k_time"]),
         minus(add["time"], add["k_region"]),
         minus(add["region"], add["k_flat"]),
         add["flat"],
     )
-    extra = [c for c in staged.columns if c.startswith("_rec_") or c in ("_st", "_add", "_lift")]
-    return with_record(staged, record, final).drop(*extra)
+    extra = [c for c in staged.columns if c.startswith("_rec_") or c in ("_st", "_lift")]
+    return staged.select(
+        *[c for c in staged.columns if c not in extra and c != "_add"],
+        additions.alias(ADDITIONS),
+        add["k_all"].alias(CLAIMED),
+    )
+
+
+def finish_records(parts: DataFrame, record: str) -> DataFrame:
+    """Final records from ``enrich_records`` output: claimed keys replaced by the additions."""
+    rec = F.col(record)
+    kept = F.map_filter(rec, lambda k, _v: ~F.array_contains(F.col(CLAIMED), k))
+    final = F.map_concat(kept, F.col(ADDITIONS))
+    return with_record(parts, record, final).drop(ADDITIONS, CLAIMED)
+
+
+def enriched_entries(parts: DataFrame, record: str, keep: list[str]) -> DataFrame:
+    """``field, _v`` rows of the enriched records, without rebuilding each record map.
 
+    The record's own entries come first in one array, the additions after
+    them; an own entry whose key a step claimed is dropped by position.  This
+    is a code-generated filter, where rebuilding the map would run a lambda
+    for every entry of every record.
+    """
+    entries = F.concat(F.map_entries(F.col(record)), F.map_entries(F.col(ADDITIONS)))
+    exploded = parts.select(
+        *keep, F.size(F.col(record)).alias("_own"), F.col(CLAIMED).alias("_claimed"),
+        F.posexplode(entries).alias("_i", "_e"),
+    )
+    own_claimed = (F.col("_i") < F.col("_own")) & F.array_contains(F.col("_claimed"), F.col("_e.key"))
+    return exploded.where(~own_claimed).select(
+        *keep, F.col("_e.key").alias("field"), F.col("_e.value").alias("_v")
+    )
 
-def record_fields(records: DataFrame, record: str, keep: list[str], raw: str | None = None) -> DataFrame:
+
+def record_fields(
+    records: DataFrame, record: str, keep: list[str], raw: str | None = None, entries: DataFrame | None = None
+) -> DataFrame:
     """One row per record key whose value is not JSON null: field, json_type, value text.
 
     Strings are written raw, integers as digits, other numbers as the
     shortest round-trip decimal, booleans as ``true``/``false``, objects and
     arrays as compact JSON.  ``raw`` names the original payload column, used
-    to keep members of untouched objects in their input order.
+    to keep members of untouched objects in their input order.  ``entries``
+    may give the ``field, _v`` rows directly (see ``enriched_entries``).
     """
-    exploded = records.select(*keep, *([raw] if raw else []), F.explode(F.col(record)).alias("field", "_v"))
+    cols = [*keep, *([raw] if raw else [])]
+    if entries is None:
+        exploded = records.select(*cols, F.explode(F.col(record)).alias("field", "_v"))
+    else:
+        exploded = entries
     v = F.col("_v")
     t = variant_type(v)
     json_type = (

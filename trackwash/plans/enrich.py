@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.operators.messages import admit_messages, dedupe_by_address
-from trackwash.operators.records import enrich_records, parse_record, record_fields, with_record
+from trackwash.operators.records import (
+    enrich_records,
+    enriched_entries,
+    finish_records,
+    parse_record,
+    record_fields,
+    with_record,
+)
 from trackwash.operators.region import RegionLookup
 from trackwash.plans.common import APP_OUTPUT_TOPIC, APP_TOPIC, OFFSET_MINUTES, Inputs
 
@@ -33,6 +40,16 @@ def enrich(
     offset_minutes: int = OFFSET_MINUTES,
 ) -> DataFrame:
     """Apply the enrichment steps to the ``record`` column (always in the order of ``STEPS``)."""
+    return finish_records(enrich_parts(records, lookup, steps, offset_minutes), "record")
+
+
+def enrich_parts(
+    records: DataFrame,
+    lookup: RegionLookup | None,
+    steps: tuple[str, ...] = STEPS,
+    offset_minutes: int = OFFSET_MINUTES,
+) -> DataFrame:
+    """The records with each step's additions and claimed keys, before the maps are merged."""
     unknown = set(steps) - set(STEPS)
     if unknown:
         raise ValueError(f"unknown enrichment steps {sorted(unknown)}")
@@ -51,9 +68,12 @@ def encode_records(records: DataFrame, topic: str = APP_OUTPUT_TOPIC, key: str |
 
 def _record_job(spark: SparkSession, folder: str, steps: tuple[str, ...]) -> DataFrame:
     inputs = Inputs(spark, folder)
-    messages = dedupe_by_address(inputs.tables.messages.select("topic", "kpart", "pos", "value"))
-    records = enrich(parsed_records(messages), inputs.lookup() if "region" in steps else None, steps)
-    return record_fields(records, "record", ["kpart", "pos"], raw="value")
+    # The address dedupe shuffles before the parse, so the raw scan is spread by it.
+    messages = dedupe_by_address(inputs.tables.raw_messages.select("topic", "kpart", "pos", "value"))
+    parts = enrich_parts(parsed_records(messages), inputs.lookup() if "region" in steps else None, steps)
+    keep = ["kpart", "pos", "value"]
+    entries = enriched_entries(parts, "record", keep)
+    return record_fields(parts, "record", ["kpart", "pos"], raw="value", entries=entries)
 
 
 def enrich_records_job(spark: SparkSession, folder: str) -> DataFrame:

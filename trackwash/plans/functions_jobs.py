@@ -36,7 +36,7 @@ def admit_messages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_replayed_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The message log with broker replays removed: one row per (topic, kpart, pos)."""
-    return dedupe_by_address(Inputs(spark, folder).tables.messages)
+    return dedupe_by_address(Inputs(spark, folder).tables.raw_messages)
 
 
 def ip_range_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,7 +106,7 @@ def late_arrival_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_users_by_messages_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Heaviest senders over both tracking topics, every user tied at the cut kept."""
-    messages = Inputs(spark, folder).tables.messages
+    messages = Inputs(spark, folder).tables.raw_messages
     rows = dedupe_by_address(
         admit_topics(messages, [APP_TOPIC, WEB_TOPIC]).select("topic", "kpart", "pos", "value")
     )
@@ -202,7 +202,9 @@ def user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _distinct_records(inputs: Inputs) -> DataFrame:
     rows = dedupe_by_address(
-        admit_topics(inputs.tables.messages, [APP_TOPIC]).select("topic", "kpart", "pos", "value", "ingest_time")
+        admit_topics(inputs.tables.raw_messages, [APP_TOPIC]).select(
+            "topic", "kpart", "pos", "value", "ingest_time"
+        )
     )
     rec = with_record(rows, "record", parse_record(F.col("value")))
     return rec.where(F.col("record").isNotNull())

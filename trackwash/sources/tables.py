@@ -39,10 +39,16 @@ class Tables:
 
     @cached_property
     def messages(self) -> DataFrame:
+        """The message log, spread over the cores when its scan has too few splits."""
         from trackwash.operators.messages import spread_partitions
 
         return spread_partitions(self["messages"])
 
+    @cached_property
+    def raw_messages(self) -> DataFrame:
+        """The message log as scanned, for jobs whose first step is a shuffle anyway."""
+        return self["messages"]
+
     @cached_property
     def ip_ranges(self) -> DataFrame:
         return self["ip_ranges"]
