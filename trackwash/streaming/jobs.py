@@ -89,6 +89,12 @@ class CleanseStream:
         finally:
             decoded.unpersist()
 
+    def flush_on_stop(self, version: int) -> str | None:
+        """Upsert the running totals once more when the job stops, whatever the minute."""
+        if self.counter_table and self.saved is not None:
+            return self.ledger.flush(self.counter_table, self.saved, version)
+        return None
+
     def rows(self) -> DataFrame | None:
         out = read_batches(self.spark, self.output)
         return None if out is None else out.select(*CLEANSED_COLUMNS)
