@@ -12,17 +12,22 @@ from trackwash.plans import enrich as E
 
 COLS = ["kpart", "pos", "field", "json_type", "value"]
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 
 @pytest.fixture(scope="module")
-def objects(spark, sf001):
-    msgs = spark.read.parquet(f"{sf001}/messages.parquet").where("topic = 'app_track'").collect()
+def objects(spark, folder):
+    msgs = spark.read.parquet(f"{folder}/messages.parquet").where("topic = 'app_track'").collect()
     out = {}
     for m in msgs:
         if m.value:
             state, obj = bf.parse_object(m.value)
             if state == "ok":
                 out[(m.kpart, m.pos)] = obj
-    ranges = bf.Ranges([tuple(r) for r in spark.read.parquet(f"{sf001}/ip_ranges.parquet").collect()])
+    ranges = bf.Ranges([tuple(r) for r in spark.read.parquet(f"{folder}/ip_ranges.parquet").collect()])
     return out, ranges
 
 
@@ -36,10 +41,10 @@ def objects(spark, sf001):
         ("enrich_records", E.STEPS),
     ],
 )
-def test_steps_match_model(spark, sf001, objects, name, steps):
+def test_steps_match_model(spark, folder, objects, name, steps):
     objs, ranges = objects
     want = bag([r for k, o in objs.items() for r in bf.record_rows(k, bf.enrich(o, ranges, steps))], COLS)
-    got = bag(getattr(E, f"{name}_job")(spark, sf001).collect(), COLS)
+    got = bag(getattr(E, f"{name}_job")(spark, folder).collect(), COLS)
     assert got == want, diff(want, got)
 
 
