@@ -69,7 +69,9 @@ def test_group_concat_of_null_only_names(spark):
     assert {r.output_topic: r.fields for r in cat.group_concat_fields().collect()} == {"out": "parts"}
 
 
-def test_rule_transform_app_matches_model(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_rule_transform_app_matches_model(spark, data_root, name):
+    sf001 = f"{data_root}/{name}"
     msgs = spark.read.parquet(f"{sf001}/messages.parquet").where("topic = 'app_track'").collect()
     ranges = bf.Ranges([tuple(r) for r in spark.read.parquet(f"{sf001}/ip_ranges.parquet").collect()])
     want = []
