@@ -108,6 +108,14 @@ def test_unknown_keys_and_order_survive(spark):
     assert got["n"] == ("number", "-3")
 
 
+def test_nested_objects_keep_member_order(spark):
+    value = '{"ext":{"o":{"z":1,"a":2}},"meta":"{\\"q\\": {\\"y\\": 1, \\"b\\": [2]}}","ip":{"k":1,"c":2}}'
+    got = enrich_values(spark, [value])[0]
+    assert got["ext_o"] == ("object", '{"z":1,"a":2}')
+    assert got["meta_q"] == ("object", '{"y":1,"b":[2]}')
+    assert got["cip"] == ("object", '{"k":1,"c":2}')
+
+
 def test_encoded_record_round_trips(spark):
     msgs = spark.createDataFrame([("app_track", 0, 0, '{"a":"x","b":[1,2],"c":null}')],
                                  "topic string, kpart int, pos bigint, value string")

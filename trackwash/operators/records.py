@@ -290,8 +290,19 @@ def record_fields(
     )
     nested_text = F.to_json(v)
     if raw:
-        path = F.concat(F.lit("$['"), F.col("field"), F.lit("']"))
-        nested_text = F.coalesce(F.call_function("get_json_object", F.col(raw), path), nested_text)
+        # Objects keep their input member order: take their text from the
+        # payload, where a flattened member sits under its parent (which may be
+        # a string holding the object) and cip is a copy of ip.
+        def at(text, key):
+            return F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
+
+        field = F.col("field")
+        candidates = [
+            F.when(field.startswith(p + "_"), at(at(F.col(raw), F.lit(p)), F.substring(field, len(p) + 2, 1 << 20)))
+            for p in FLATTENED_PARENTS
+        ]
+        candidates.append(F.when(field == "cip", at(F.col(raw), F.lit("ip"))))
+        nested_text = F.coalesce(*candidates, at(F.col(raw), field), nested_text)
     text = (
         F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
         .when(t.isin(*_INTEGER_TYPES) | (t == "BOOLEAN"), F.to_json(v))
