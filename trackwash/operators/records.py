@@ -297,11 +297,15 @@ def record_fields(
             return F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
 
         field = F.col("field")
+        nested = t.startswith("OBJECT")
         candidates = [
-            F.when(field.startswith(p + "_"), at(at(F.col(raw), F.lit(p)), F.substring(field, len(p) + 2, 1 << 20)))
+            F.when(
+                nested & field.startswith(p + "_"),
+                at(at(F.col(raw), F.lit(p)), F.substring(field, len(p) + 2, 1 << 20)),
+            )
             for p in FLATTENED_PARENTS
         ]
-        candidates.append(F.when(field == "cip", at(F.col(raw), F.lit("ip"))))
+        candidates.append(F.when(nested & (field == "cip"), at(F.col(raw), F.lit("ip"))))
         nested_text = F.coalesce(*candidates, at(F.col(raw), field), nested_text)
     text = (
         F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
