@@ -14,7 +14,8 @@ import string
 from array import array
 from functools import lru_cache
 
-REMEMBERED_WORDS = 1_000_000
+# Frequent words turn up early, so the first ones are kept and later ones encoded each time.
+REMEMBERED_WORDS = 800_000
 REMEMBERED_LENGTH = 40
 # A word of Latin letters, perhaps on a new line, and marks that are never joined to a
 # letter before them (an apostrophe can be).
@@ -77,7 +78,7 @@ class WordwiseTokenizer(dict):
                 ids += self._marks.get(marks) or self._ids_of_text(marks)
         else:
             ids = self._ids_of_text(word if word[0] == "\n" else f" {word}")
-        if len(word) <= REMEMBERED_LENGTH:
+        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 
@@ -85,8 +86,6 @@ class WordwiseTokenizer(dict):
         """Ids of a text as unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
         first, *words = text.replace("\n", " \n").split(" ")
         if not first or first[-1].isspace():
             return self._ids_of_text(text)
