@@ -28,7 +28,7 @@ MAX_REPEATED_SHARE = 0.20
 WINDOW = 5
 # From so many words on a text's histograms are compared.
 MIN_COMPARED_WORDS = 50
-MAX_DISTANCE = 0.22
+MAX_DISTANCE = 0.24
 
 SYMBOLS = "#*$%&|<>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
