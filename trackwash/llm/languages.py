@@ -114,6 +114,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all their columns, whose texts have a language; all rows if the model knows none."""
+    if not model.languages:
+        return documents
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (part for batch in batches for part in _slices(batch)):
+            found = model.predict(rows.column("text").to_pylist())
+            yield rows.filter(pa.array([lang != UNDETERMINED for lang, _ in found], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out() -> Column:
     """A quarter of the documents, by checksum of their ids; null ids are not held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

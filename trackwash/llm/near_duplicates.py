@@ -175,12 +175,12 @@ def _linked_across(members: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``doc_id, key, class_id, class_size``, a row for each row with ``doc_id, text``.
+    """``doc_id, key, class, class_id, class_size``, a row for each row with ``doc_id, text``.
 
     Documents that are linked, directly or over others, form a class; its id is
     its least ``doc_id``.  Equal texts are always one class.  Texts without words
     (null, empty or blank) are alike only if they are equal.  ``key`` is equal for
-    equal texts.
+    equal texts, and ``class`` is the key of one text of the class.
     """
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "near_duplicates")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -224,9 +224,21 @@ def duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARI
         .select("doc_id", "key", F.coalesce("label", "key").alias("label"))
     )
     classes = labels.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return labels.join(classes, "label").select("doc_id", "key", "class_id", "class_size")
+    return labels.join(classes, "label").select(
+        "doc_id", "key", F.col("label").alias("class"), "class_id", "class_size"
+    )
+
+
+def keep_one_per_class(documents: DataFrame) -> DataFrame:
+    """The documents without all but one of each class: the text with the least id, and of equal rows one."""
+    classes = duplicate_classes(documents)
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = classes.groupBy("class").agg(F.min(row).alias("kept")).select(F.col("kept.doc_id").alias("_id"), F.col("kept.key").alias("_key"))
+    keyed = documents.withColumn("_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    same = (keyed["_key"] == kept["_key"]) & keyed["doc_id"].eqNullSafe(kept["_id"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_key"]).select(*documents.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
-    return duplicate_classes(read_table(spark, folder, "documents")).drop("key")
+    return duplicate_classes(read_table(spark, folder, "documents")).drop("key", "class")

@@ -121,45 +121,71 @@ def repeated_words(words: list[str]) -> int:
     return int((np.cumsum(covered) > 0).sum())
 
 
-def measure_quality(documents: DataFrame, references: np.ndarray) -> DataFrame:
-    """Measures and verdict of every row with ``doc_id, text``; a null text has no words.
+class QualityRules:
+    """Measures texts and judges them against the references."""
 
-    ``distance`` is that from the nearest language, the mean of the distances of
-    both histograms, and null for a text under MIN_COMPARED_WORDS.
-    """
-    schema = (
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "base_failed boolean, kept boolean, distance double"
-    )
-    names = [part.split()[0] for part in schema.split(", ")]
-    class_shares, word_shares = _shares(references)
+    def __init__(self, references: np.ndarray):
+        self.compares = len(references) > 0
+        self.classes, self.words = _shares(references)
 
-    def measure(doc_id: int | None, text: str) -> tuple:
+    def measure(self, text: str | None) -> dict:
+        text = text or ""
         words = _WORD.findall(text)
         lines = [line for line in text.split("\n") if _WORD.search(line)]
         repeated = repeated_words(words)
         failed = len(words) < MIN_WORDS or 100 * repeated > 100 * MAX_REPEATED_SHARE * len(words)
         distance = None
-        if len(words) >= MIN_COMPARED_WORDS and len(references):
+        if self.compares and len(words) >= MIN_COMPARED_WORDS:
             classes, common = _shares(histograms(text, words))
-            distance = float(
-                (jensen_shannon(classes, class_shares) + jensen_shannon(common, word_shares)).min() / 2
-            )
-        kept = not failed and (distance is None or distance <= MAX_DISTANCE)
-        return (doc_id, len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)),
-                len(lines) - len(set(lines)), repeated, failed, kept, distance)
+            distance = float((jensen_shannon(classes, self.classes) + jensen_shannon(common, self.words)).min() / 2)
+        return {
+            "n_words": len(words),
+            "word_chars": sum(map(len, words)),
+            "n_symbols": sum(map(text.count, SYMBOLS)),
+            "n_dup_lines": len(lines) - len(set(lines)),
+            "n_repeat_words": repeated,
+            "base_failed": failed,
+            "kept": not failed and (distance is None or distance <= MAX_DISTANCE),
+            "distance": distance,
+        }
+
+
+MEASURES = pa.schema([
+    *((name, pa.int64()) for name in ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+    ("base_failed", pa.bool_()), ("kept", pa.bool_()), ("distance", pa.float64()),
+])
+
+
+def measure_quality(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """Measures and verdict of every row with ``doc_id, text``; a null text has no words.
+
+    ``distance`` is that from the nearest language, the mean of the distances of
+    both histograms, and null for a text under MIN_COMPARED_WORDS.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_pylist([{"doc_id": i} | rules.measure(t) for i, t in rows], schema=MEASURES)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        measure,
+        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "base_failed boolean, kept boolean, distance double",
+    )
+
+
+def keep_good(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """The rows, with all their columns, whose texts pass the rules."""
 
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [measure(i, t or "") for i, t in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")))]
-            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=arrow_schema)
+            yield batch.filter(pa.array([rules.measure(t)["kept"] for t in batch.column("text").to_pylist()], pa.bool_()))
 
-    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
-    arrow_schema = pa.schema([(part.split()[0], kinds[part.split()[1]]) for part in schema.split(", ")])
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure_all, schema)
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, compared with the corpus's own languages."""
     documents = read_table(spark, folder, "documents")
-    return measure_quality(documents, language_references(documents))
+    return measure_quality(documents, QualityRules(language_references(documents)))
