@@ -33,7 +33,7 @@ ANCHOR = 16
 # Symbols of 9 bits (a byte plus one; 0 ends a stretch) in a 64-bit word.
 PACKED = 7
 # Bytes of stretches that are sorted at a time; stretches of one core stay together.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -185,6 +185,11 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Equal texts of a batch are split once and counted.
+            nodes, once, copies = np.unique(batch.column("node").to_numpy(), return_index=True, return_counts=True)
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(nodes), batch.column("text").take(pa.array(once)), pa.array(copies)], ["node", "text", "copies"]
+            )
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 texts = [t.encode("utf-8") for t in part.column("text").to_pylist()]
@@ -194,18 +199,18 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 first = begin - np.r_[0, ends[:-1]][owner]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(core.view("i8")), pa.array(text.view("i8")), pa.array(part.column("node").to_numpy()[owner]),
-                     pa.array(first.astype("i4")), pa.array((end - begin).astype("i4"))],
-                    ["core", "stretch", "node", "first", "size"],
+                     pa.array(first.astype("i4")), pa.array((end - begin).astype("i4")), pa.array(part.column("copies").to_numpy()[owner])],
+                    ["core", "stretch", "node", "first", "size", "copies"],
                 )
 
-    found = rows.mapInArrow(split, "core long, stretch long, node long, first int, size int")
+    found = rows.mapInArrow(split, "core long, stretch long, node long, first int, size int, copies long")
     same_core = Window.partitionBy("core")
-    repeated = found.withColumn("times", F.count(F.lit(1)).over(same_core)).where("times > 1")
+    repeated = found.withColumn("times", F.sum("copies").over(same_core)).where("times > 1")
     repeated.drop("times").write.parquet(f"{folder}/stretches")
     repeated = spark.read.parquet(f"{folder}/stretches")
 
     place = F.struct("node", "first", "size")
-    kinds = repeated.groupBy("core", "stretch").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("at"))
+    kinds = repeated.groupBy("core", "stretch").agg(F.sum("copies").alias("times"), F.min(place).alias("at"))
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
     cores = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"))
