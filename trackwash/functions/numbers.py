@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal notation with an optional exponent, as JSON writes numbers.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def is_number_text(text: Column) -> Column:
@@ -23,9 +23,10 @@ def is_number_text(text: Column) -> Column:
 
 def lenient_whole(text: Column, target: str = "bigint") -> Column:
     """Number text to a whole number, truncated toward zero; NULL if not a number or out of range."""
-    return F.when(
-        is_number_text(text), text.try_cast("decimal(38,9)").try_cast(target)
-    )
+    # Digits after the point are cut off as text: a cast to decimal would round the last ones.
+    plain = F.substring_index(text, ".", 1).try_cast(target)
+    with_exponent = text.try_cast("decimal(38,9)").try_cast(target)
+    return F.when(is_number_text(text), F.when(text.rlike("[eE]"), with_exponent).otherwise(plain))
 
 
 def lenient_double(text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trackwash.operators.region import DEFAULT_SHIFT, RANGE_COLUMNS
 
 RANGE_VIEW = "ip_region_buckets"
-IPV4_SQL = r"'^[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}$'"
+IPV4_SQL = r"'^[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}\\z'"
 
 
 def _octet(i: int) -> str:

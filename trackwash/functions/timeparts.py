@@ -22,9 +22,17 @@ _MIN_MS = -62_135_596_800_000
 _MAX_MS = 253_402_300_799_999
 
 
+def representable(millis: Column) -> Column:
+    """The instant, or NULL where it lies outside the years 1 to 9999."""
+    return F.when(millis.between(_MIN_MS, _MAX_MS), millis)
+
+
 def epoch_millis(epoch: Column) -> Column:
-    """Milliseconds since the epoch from a seconds-or-milliseconds value (10-character rule)."""
-    return F.when(F.length(epoch.cast("string")) == 10, epoch * 1000).otherwise(epoch)
+    """Milliseconds since the epoch from a seconds-or-milliseconds value (10-character rule).
+
+    NULL for an instant outside the years 1 to 9999.
+    """
+    return representable(F.when(F.length(epoch.cast("string")) == 10, epoch * 1000).otherwise(epoch))
 
 
 def _local_millis(millis: Column, offset_minutes: int) -> Column:

@@ -21,7 +21,7 @@ def url_path(pg: Column) -> Column:
 
 def query_parameter(pg: Column, name: str) -> Column:
     """Literal value of the first ``name=`` parameter after '?', NULL when absent."""
-    query = F.when(F.instr(pg, "?") > 0, F.substring(pg, F.instr(pg, "?") + 1, 1 << 30))
+    query = F.when(F.instr(pg, "?") > 0, F.substr(pg, F.instr(pg, "?") + 1))
     pattern = r"(?:^|&)" + name.replace(".", r"\.") + r"=([^&]*)"
     return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
 

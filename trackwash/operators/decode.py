@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from trackwash.functions.numbers import lenient_boolean, lenient_double, lenient_whole
 from trackwash.spec import FieldSpec, PayloadSchema
 
-CORRUPT = "_corrupt_record"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REASON = "reject_reason"
 FIELD = "reject_field"
 
@@ -36,8 +36,12 @@ CARRIED = ("topic", "kpart", "offset", "msg_key", "ingest_time", "value")
 
 
 def _raw_struct(schema: PayloadSchema) -> T.StructType:
-    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def _enclosed(payload: Column) -> Column:
+    """The payload as element of an array, where text after a JSON value is an error."""
+    return F.concat(F.lit("["), payload, F.lit("]"))
 
 
 def _child_struct(parent: FieldSpec) -> T.StructType:
@@ -83,7 +87,8 @@ def decode_payloads(
     otherwise, with ``reject_field`` naming the first bad typed key.
     """
     src = messages.withColumnRenamed("pos", "offset") if "pos" in messages.columns else messages
-    raw = F.from_json(F.col("value"), _raw_struct(schema), {"columnNameOfCorruptRecord": CORRUPT})
+    found = F.from_json(_enclosed(F.col("value")), T.ArrayType(_raw_struct(schema)), STRICT_JSON)
+    raw = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     carried = [c for c in carry if c in src.columns]
     # The single-element explode is a plan barrier: predicates on decoded
     # columns (client id, reject reason) stay above it instead of being pushed
@@ -95,7 +100,7 @@ def decode_payloads(
 
     # Nested parents: decode each once from its text (object or string holding one).
     parents = {
-        f.name: F.from_json(key_text(f.name), _child_struct(f)) for f in schema.fields if f.nested
+        f.name: F.from_json(key_text(f.name), _child_struct(f), STRICT_JSON) for f in schema.fields if f.nested
     }
     outputs = []
     for col_name, spec, parent in schema.flat_columns():
@@ -113,16 +118,10 @@ def decode_payloads(
         bad = text.isNotNull() & _convert(text, spec, False).isNull()
         bad_type_field = F.when(bad, F.lit(spec.name)).otherwise(bad_type_field)
 
-    reason = (
-        F.when(F.col("_raw").isNull(), F.lit(NOT_JSON))
-        .when(
-            F.col("_raw").getField(CORRUPT).isNotNull(),
-            F.when(F.try_parse_json(F.col("value")).isNotNull(), F.lit(NOT_OBJECT)).otherwise(
-                F.lit(NOT_JSON)
-            ),
-        )
-        .when(F.col("_bad_type").isNotNull(), F.lit(BAD_TYPE))
-    )
+    values = F.try_variant_get(F.try_parse_json(_enclosed(F.col("value"))), "$", "array<variant>")
+    reason = F.when(
+        F.col("_raw").isNull(), F.when(F.size(values) == 1, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON))
+    ).when(F.col("_bad_type").isNotNull(), F.lit(BAD_TYPE))
     staged = parsed.select(
         *carried,
         "_raw",

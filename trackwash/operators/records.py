@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackwash.functions.timeparts import DEFAULT_OFFSET_MINUTES, calendar_parts
+from trackwash.functions.timeparts import DEFAULT_OFFSET_MINUTES, calendar_parts, representable
 from trackwash.operators.region import RegionLookup
 
 RECORD_TYPE = "map<string,variant>"
@@ -92,11 +92,11 @@ def epoch_text_millis(st: Column) -> Column:
     The text as written decides the unit: exactly 10 characters is seconds.
     """
     digits = F.when(is_integer(st), F.to_json(st)).when(
-        is_string(st) & F.try_variant_get(st, "$", "string").rlike(r"^[0-9]+$"),
+        is_string(st) & F.try_variant_get(st, "$", "string").rlike(r"^[0-9]+\z"),
         F.try_variant_get(st, "$", "string"),
     )
     epoch = digits.try_cast("bigint")
-    return F.when(F.length(digits) == 10, epoch * 1000).otherwise(epoch)
+    return representable(F.when(F.length(digits) == 10, epoch * 1000).otherwise(epoch))
 
 
 def server_time_millis(record: Column) -> Column:
@@ -118,7 +118,7 @@ def _whole_positions(k, v):
     text = as_text(v)
     return F.when(
         F.array_contains(F.array(*[F.lit(n) for n in META_NUMBERS]), k),
-        F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint").cast("variant")),
+        F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint").cast("variant")),
     ).otherwise(v)
 
 
@@ -301,7 +301,7 @@ def record_fields(
         candidates = [
             F.when(
                 nested & field.startswith(p + "_"),
-                at(at(F.col(raw), F.lit(p)), F.substring(field, len(p) + 2, 1 << 20)),
+                at(at(F.col(raw), F.lit(p)), F.substr(field, F.lit(len(p) + 2))),
             )
             for p in FLATTENED_PARENTS
         ]

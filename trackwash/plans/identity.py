@@ -1,12 +1,7 @@
 """Identity clusters: users linked through shared client devices.
 
 The graph has a node per uid and per client id, with an edge for every
-(uid, clt) pair seen in a decoded message.  Connected components are found by
-iterated minimum-label propagation with joins and aggregations: every uid
-starts with its own id as label, each device takes the least label of its
-users, each user the least label of its devices, until no label changes.
-Lineage is cut with ``checkpoint()`` in the shared checkpoint folder, so a
-lost executor recomputes one round, not the whole history.
+(uid, clt) pair seen in a decoded message.  A cluster is a connected component.
 """
 
 from __future__ import annotations
@@ -14,41 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackwash.operators.components import connected_components
 from trackwash.operators.filters import require_client_id
 from trackwash.plans.common import Inputs
-from trackwash.session import checkpoint_root
 
-MAX_ROUNDS = 100
 
-
-def connected_users(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+def connected_users(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels of users and devices: the smallest uid (text order) of each component.
 
     ``edges`` has distinct ``uid, clt`` pairs.  Returns ``(user_labels,
     device_labels)`` with columns ``uid, label`` and ``clt, label``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    users = edges.select("uid").distinct().withColumn("label", F.col("uid")).checkpoint()
-    devices = None
-    for _ in range(max_rounds):
-        devices = edges.join(users, "uid").groupBy("clt").agg(F.min("label").alias("label"))
-        proposed = edges.join(devices, "clt").groupBy("uid").agg(F.min("label").alias("new"))
-        updated = (
-            users.join(proposed, "uid", "left")
-            .select(
-                "uid",
-                F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-                (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("changed").limit(1).count()
-        users = updated.drop("changed")
-        if changed == 0:
-            return users, devices.checkpoint()
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    # The first character tells users from devices and lets a user's id be the least.
+    nodes = edges.select(F.concat(F.lit("0"), "uid").alias("a"), F.concat(F.lit("1"), "clt").alias("b"))
+    labels = connected_components(nodes).select("node", F.substr("label", F.lit(2)).alias("label"))
+
+    def of(kind: str, name: str) -> DataFrame:
+        return labels.where(F.col("node").startswith(kind)).select(F.substr("node", F.lit(2)).alias(name), "label")
+
+    return of("0", "uid"), of("1", "clt")
 
 
 def identity_clusters(edges: DataFrame) -> DataFrame:

@@ -197,7 +197,7 @@ def user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
         F.col("uid").isNotNull() & (F.col("server_time") > 0)
     )
     events = rows.select("uid", epoch_millis(F.col("server_time")).alias("ms"))
-    return sessions(events, "uid", "ms").select("uid", "session_start", "session_end", "events")
+    return sessions(events.where("ms is not null"), "uid", "ms").select("uid", "session_start", "session_end", "events")
 
 
 def _distinct_records(inputs: Inputs) -> DataFrame:

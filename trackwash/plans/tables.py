@@ -10,33 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trackwash.operators.filters import require_client_id
 from trackwash.operators.messages import dedupe_by_address
 from trackwash.plans.cleanse import CLEANSED_COLUMNS, cleanse
 from trackwash.plans.common import Inputs
 from trackwash.session import new_work_dir
+from trackwash.sources.tables import read_if_written
 
 CLEAN_KEY = ["kpart", "offset"]
 CLEAN_PARTITIONS = ["year", "month", "day"]
 DEVICE_ATTRIBUTES = ["uid", "os", "osv", "model", "mfrs", "av"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_clean_events(spark: SparkSession, table: str, rows: DataFrame) -> int:
     """Append cleansed rows whose (kpart, offset) is not yet in the day-partitioned table.
 
     Returns the number of rows added.
     """
     fresh = dedupe_by_address(rows.select(*CLEAN_KEY, *CLEANSED_COLUMNS), CLEAN_KEY)
-    existing = _read_or_none(spark, table)
+    existing = read_if_written(spark, table)
     if existing is not None:
         # An address always lands in the same day partition, so only the
         # stored days that the new rows touch are read (the distinct days are
@@ -47,10 +40,7 @@ def merge_clean_events(spark: SparkSession, table: str, rows: DataFrame) -> int:
             touched = touched | (
                 F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m) & F.col("day").eqNullSafe(d)
             )
-        stored = existing.where(touched).select(
-            *[F.col(c).cast("bigint").alias(c) for c in CLEAN_PARTITIONS], *CLEAN_KEY
-        )
-        fresh = fresh.join(stored, [*CLEAN_PARTITIONS, *CLEAN_KEY], "left_anti")
+        fresh = fresh.join(existing.where(touched).select(*CLEAN_KEY), CLEAN_KEY, "left_anti")
     written = Observation("clean_events_merge")
     fresh.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
         *CLEAN_PARTITIONS
@@ -120,7 +110,7 @@ def device_profile_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     updates = device_profiles(dedupe_by_address(rows, ["kpart", "offset"]))
     table = new_work_dir(spark, "device_profiles") + "/table"
-    merge_device_profiles(_read_or_none(spark, table), updates).write.mode("errorifexists").parquet(table)
+    merge_device_profiles(read_if_written(spark, table), updates).write.mode("errorifexists").parquet(table)
     return spark.read.parquet(table).select(
         "clt", *DEVICE_ATTRIBUTES, "first_seen", "last_seen", "messages"
     )

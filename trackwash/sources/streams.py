@@ -32,7 +32,6 @@ def kafka_source_options(bootstrap: str, topics, starting_offsets: str = "earlie
         "kafka.bootstrap.servers": bootstrap,
         "subscribe": subscription(topics),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
         **extra,
     }
 

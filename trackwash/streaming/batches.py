@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from trackwash.sources.tables import read_if_written
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -34,17 +35,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """All per-batch outputs under ``root``, one attempt per batch id (``batch_id`` is a column)."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        rows = reader.parquet(root)
-    except AnalysisException:
+    rows = read_if_written(spark, root, schema)
+    if rows is None:
         return None
     if "attempt" not in rows.columns:
         return rows
     chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start(

@@ -14,9 +14,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trackwash.plans.flow import COUNTER_COLUMNS, COUNTER_KEY, merge_counters, save_counters
+from trackwash.sources.tables import read_if_written
 from trackwash.streaming.batches import read_batches, write_batch
 
 FLUSH_EVERY_MINUTES = 5
@@ -34,11 +34,7 @@ class FlowLedger:
             ).parquet(self.baseline_path)
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
+        return read_if_written(self.spark, path) is not None
 
     def record(self, counts: DataFrame, batch_id: int) -> None:
         """Store one batch's ``dt, topic, num_in, num_out`` rows under its batch id."""
@@ -63,13 +59,16 @@ class FlowLedger:
             F.sum("num_in").alias("num_in"), F.sum("num_out").alias("num_out")
         )
 
-    def flush(self, table_root: str, saved: DataFrame, version: int) -> str:
+    def flush(self, table_root: str, saved: DataFrame) -> str:
         """Upsert the totals into a new version of the counter table; returns its path.
 
         Each flush writes ``<table_root>/version=<n>`` from the previous
         version (or ``saved``), so a table is never overwritten while read.
         """
         previous = current_counters(self.spark, table_root)
+        versions = read_if_written(self.spark, table_root)
+        latest = versions.agg(F.max("version")).first()[0] if versions is not None else None
+        version = int(latest.split("-")[0]) + 1 if latest else 0
         base = previous if previous is not None else saved
         path = f"{table_root.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex}"
         save_counters(merge_counters(base, self.totals()), path)
@@ -78,9 +77,8 @@ class FlowLedger:
 
 def current_counters(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The latest flushed version of a counter table, or None before the first flush."""
-    try:
-        versions = spark.read.parquet(table_root)
-    except AnalysisException:
+    versions = read_if_written(spark, table_root)
+    if versions is None:
         return None
     latest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == latest).drop("version")

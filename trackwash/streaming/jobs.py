@@ -85,14 +85,14 @@ class CleanseStream:
             write_batch(quarantine_rows(decoded.where(admitted)), self.quarantine, batch_id)
             self.ledger.record(counts, batch_id)
             if self.counter_table and self.saved is not None and due(self.clock(batch, batch_id)):
-                self.ledger.flush(self.counter_table, self.saved, batch_id)
+                self.ledger.flush(self.counter_table, self.saved)
         finally:
             decoded.unpersist()
 
-    def flush_on_stop(self, version: int) -> str | None:
+    def flush_on_stop(self) -> str | None:
         """Upsert the running totals once more when the job stops, whatever the minute."""
         if self.counter_table and self.saved is not None:
-            return self.ledger.flush(self.counter_table, self.saved, version)
+            return self.ledger.flush(self.counter_table, self.saved)
         return None
 
     def rows(self) -> DataFrame | None:

@@ -14,29 +14,21 @@ from trackwash.spec import APP_TRACK_SCHEMA
 from trackwash.streaming.batches import DEFAULT_TRIGGER, read_batches, write_batch
 
 WINDOW = "5 minutes"
-# Broker replays carry the broker time of the original record, so they fall
-# inside this delay; state for older addresses is dropped.
-REPLAY_DELAY = "1 hour"
-RETRY_DELAY = "10 minutes"
 
 
 def windowed_event_counts(
     messages: DataFrame,
     topics: tuple[str, ...] = (APP_TOPIC, WEB_TOPIC),
     window: str = WINDOW,
-    replay_delay: str = REPLAY_DELAY,
 ) -> DataFrame:
     """Events per topic and event-time window, as a streaming aggregation.
 
-    Broker replays are dropped by address within a watermark on broker time.
-    The windows themselves have no watermark, so a late event still updates
-    its own window; their state is one row per topic and window, which grows
-    with elapsed time only, never with volume.
+    Broker replays are dropped by address.  There is no watermark, so an event
+    counts however late it arrives.  The state therefore keeps every address;
+    run long-lived jobs with the RocksDB state store, which holds it on disk.
     """
     rows = messages.where(F.col("topic").isin(list(topics)) & (F.length("value") > 0))
-    unique = rows.withWatermark("ingest_time", replay_delay).dropDuplicatesWithinWatermark(
-        ["topic", "kpart", "pos"]
-    )
+    unique = rows.dropDuplicates(["topic", "kpart", "pos"])
     parsed = with_record(unique.select("topic", "value"), "record", parse_record(F.col("value")))
     timed = parsed.where(F.col("record").isNotNull()).select(
         "topic", server_time_millis(F.col("record")).alias("ms")
@@ -49,13 +41,14 @@ def windowed_event_counts(
     )
 
 
-def dedupe_events(
-    messages: DataFrame, topic: str = APP_TOPIC, delay: str = RETRY_DELAY
-) -> DataFrame:
-    """Decoded events with repeated event ids dropped within a watermark on broker time."""
+def dedupe_events(messages: DataFrame, topic: str = APP_TOPIC) -> DataFrame:
+    """Decoded events, one for each event id however far apart its copies arrive.
+
+    The state keeps every event id; see ``windowed_event_counts``.
+    """
     rows = accepted(decode_payloads(admit_messages(messages, topic), APP_TRACK_SCHEMA))
     rows = rows.where(F.col("eid") != 0).select("eid", "kpart", F.col("offset").alias("pos"), "ingest_time")
-    return rows.withWatermark("ingest_time", delay).dropDuplicatesWithinWatermark(["eid"])
+    return rows.dropDuplicates(["eid"])
 
 
 class WindowedCountsStream:
@@ -97,16 +90,15 @@ class WindowedCountsStream:
 class DedupeStream:
     """Runs ``dedupe_events`` into a parquet folder with the file sink (exactly-once)."""
 
-    def __init__(self, spark: SparkSession, root: str, delay: str = RETRY_DELAY):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.delay = delay
         self.output = f"{self.root}/events"
         self.checkpoint = f"{self.root}/checkpoint"
 
     def start(self, messages: DataFrame, available_now: bool = False, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
         writer = (
-            dedupe_events(messages, delay=self.delay)
+            dedupe_events(messages)
             .writeStream.outputMode("append")
             .format("parquet")
             .option("path", self.output)
