@@ -73,7 +73,9 @@ class PieceSampler:
         for depth in range(LONGEST_PIECE):
             at = np.flatnonzero(lattice.edges[:, depth] >= 0)
             chances[at + depth + 1, depth] = sums[at] * self.weights[lattice.edges[at, depth]]
-        at = np.flatnonzero((lattice.edges[:-1, 0] < 0) & (lattice.codes[:-1] != 0))
+        unknown = lattice.edges[:, 0] < 0
+        unknown[lattice.starts + lattice.sizes] = False
+        at = np.flatnonzero(unknown)
         chances[at + 1, 0] = sums[at] * self.unknown
         chances = np.cumsum(chances, axis=1)
 
@@ -90,7 +92,7 @@ class PieceSampler:
             depth = np.minimum((draw[:, None] >= chances[end]).sum(axis=1), LONGEST_PIECE - 1)
             start = end - depth - 1
             pieces = lattice.edges[start, depth]
-            drawn.append((active * 64 + start - lattice.starts[word[active]], np.where(pieces >= 0, pieces, -lattice.codes[start])))
+            drawn.append((active * 64 + start - lattice.starts[word[active]], np.where(pieces >= 0, pieces, -1 - lattice.codes[start])))
             more = start > lattice.starts[word[active]]
             active, end = active[more], start[more]
         order = np.concatenate([o for o, _ in drawn])
@@ -98,7 +100,7 @@ class PieceSampler:
         ids, owner = np.concatenate([p for _, p in drawn])[by_place], order[by_place] // 64
 
         unknown = np.flatnonzero(ids < 0)
-        written = [chr(-c).replace(_LITERAL_MARK, BLANK).encode("utf-8", "surrogatepass") for c in ids[unknown].tolist()]
+        written = [chr(-1 - c).replace(_LITERAL_MARK, BLANK).encode("utf-8", "surrogatepass") for c in ids[unknown].tolist()]
         times = np.ones(len(ids), "i8")
         times[unknown] = [len(b) for b in written]
         ids, owner = np.repeat(ids, times), np.repeat(owner, times)
