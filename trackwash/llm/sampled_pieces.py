@@ -87,7 +87,7 @@ class PieceSampler:
         active, end = np.arange(len(word)), lattice.starts[word] + lattice.sizes[word]
         drawn = []
         while len(active):
-            draw = mixed(seeds[active] + end.astype("u8")) >> np.uint64(11)
+            draw = mixed(seeds[active] + (end - lattice.starts[word[active]]).astype("u8")) >> np.uint64(11)
             draw = draw * 2.0**-53 * chances[end, -1]
             depth = np.minimum((draw[:, None] >= chances[end]).sum(axis=1), LONGEST_PIECE - 1)
             start = end - depth - 1
