@@ -30,7 +30,7 @@ def test_cleanse_plan_is_native_with_broadcast_range_join(spark, sf0001):
 def test_decode_parses_each_payload_once(spark, sf0001):
     text = plan(cleanse.cleanse_events_job(spark, sf0001))
     # one parse of the whole payload (nested parents are decoded from their own text)
-    assert text.count("from_json(StructField(dur") == 1
+    assert text.count("from_json(ArrayType(StructType(StructField(dur") == 1
 
 
 def test_rule_and_record_jobs_are_native(spark, sf0001):

@@ -88,12 +88,13 @@ def decode_payloads(
     """
     src = messages.withColumnRenamed("pos", "offset") if "pos" in messages.columns else messages
     found = F.from_json(_enclosed(F.col("value")), T.ArrayType(_raw_struct(schema)), STRICT_JSON)
-    raw = F.when(F.size(found) == 1, F.get(found, F.lit(0)))
     carried = [c for c in carry if c in src.columns]
     # The single-element explode is a plan barrier: predicates on decoded
     # columns (client id, reject reason) stay above it instead of being pushed
     # into the scan filter, where Catalyst would inline and re-run the parse.
-    parsed = src.select(*carried, F.explode(F.array(raw)).alias("_raw"))
+    parsed = src.select(*carried, F.explode(F.array(found)).alias("_found")).select(
+        *carried, F.when(F.size("_found") == 1, F.get("_found", F.lit(0))).alias("_raw")
+    )
 
     def key_text(name: str) -> Column:
         return F.col("_raw").getField(name)
