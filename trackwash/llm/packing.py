@@ -173,9 +173,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Place of every piece of the documents, with the CRC-32 of its ids."""
-    pieces = cut_documents(documents, tokenizer)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Place of every piece of the documents, with the CRC-32 of its ids.
+
+    The pieces are written before they are numbered: in one stage, each task
+    would hold two Python workers, and in time all of them a tokenizer.
+    """
+    spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "cut")
+    pieces = cut_documents(documents, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces.write.parquet(path)
+    return pack_pieces(spark.read.schema(pieces.schema).parquet(path))
 
 
 def packed_documents_job(spark: SparkSession, folder: str) -> DataFrame:
