@@ -10,6 +10,7 @@ import argparse
 import sys
 
 from trackwash.plans import (
+    audits,
     cleanse,
     configured_sql,
     enrich,
@@ -24,7 +25,7 @@ from trackwash.plans import (
 
 def jobs() -> dict:
     out = {}
-    for module in (cleanse, configured_sql, enrich, flow, functions_jobs, identity, reports, rule_jobs, tables):
+    for module in (audits, cleanse, configured_sql, enrich, flow, functions_jobs, identity, reports, rule_jobs, tables):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and callable(getattr(module, name)):
                 out[name.removesuffix("_job")] = getattr(module, name)

@@ -169,27 +169,35 @@ def approx_dur_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def sessions(events: DataFrame, user: str, millis: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def sessions(events: DataFrame, user: str, millis: str, gap_ms: int = SESSION_GAP_MS, first: tuple = ()) -> DataFrame:
     """Split each user's events into sessions separated by gaps longer than ``gap_ms``.
 
     Events are first pre-aggregated into slots of ``gap_ms``: two events in
     one slot are less than a gap apart, so a slot never straddles a session
     boundary.  Only the slot table (bounded by users times elapsed time, not
     by event volume) is ordered per user, which keeps a hot user cheap.
+
+    ``first`` names columns to take from each session's first event; they also
+    decide, in their order, between events of the same instant.
     """
+    opening = [F.min(F.struct(millis, *first)).alias("_opening")] if first else []
     slots = events.groupBy(user, F.floor(F.col(millis) / gap_ms).alias("_slot")).agg(
-        F.min(millis).alias("_first"), F.max(millis).alias("_last"), F.count(F.lit(1)).alias("_n")
+        F.min(millis).alias("_first"), F.max(millis).alias("_last"), F.count(F.lit(1)).alias("_n"), *opening
     )
     w = Window.partitionBy(user).orderBy("_slot")
     starts = slots.withColumn(
         "_new",
         F.coalesce((F.col("_first") - F.lag("_last").over(w)) > gap_ms, F.lit(True)).cast("int"),
     ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy(user, "_session").agg(
+    found = starts.groupBy(user, "_session").agg(
         F.timestamp_millis(F.min("_first")).alias("session_start"),
         F.timestamp_millis(F.max("_last")).alias("session_end"),
         F.sum("_n").alias("events"),
-    ).drop("_session")
+        *([F.min("_opening").alias("_opening")] if first else []),
+    )
+    return found.select(
+        user, "session_start", "session_end", "events", *[F.col(f"_opening.{c}").alias(c) for c in first]
+    )
 
 
 def user_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
