@@ -1,13 +1,16 @@
 """Stream handlers: restart from the checkpoint, and replay of a batch id."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackwash.plans.cleanse import cleanse_events_job
+from trackwash.plans.configured_sql import CLEANSED_EVENTS_SQL
 from trackwash.session import new_work_dir
 from trackwash.sources.streams import file_messages
 from trackwash.sources.tables import MESSAGE_SCHEMA
+from trackwash.spec import APP_TRACK_SCHEMA, PayloadSchema
 from trackwash.streaming.batches import run_available
-from trackwash.streaming.jobs import CleanseStream
+from trackwash.streaming.jobs import CleanseStream, SqlStream, SqlTopic
 from trackwash.streaming.stateful import dedupe_events
 
 
@@ -54,3 +57,32 @@ def test_dedupe_stream_emits_each_event_once(spark, sf0001):
     q.awaitTermination()
     rows = spark.sql("SELECT eid FROM dedupe_test")
     assert rows.count() == rows.distinct().count() > 0
+
+
+def test_configured_sql_stream_equals_the_batch_job(spark, sf0001):
+    root = new_work_dir(spark, "test_sql_stream")
+    source, checkpoint = f"{root}/source", f"{root}/checkpoint"
+    ranges = spark.read.parquet(f"{sf0001}/ip_ranges.parquet")
+    web = PayloadSchema.from_declaration({"uid": "String", "pg": "String"})
+    topics = [
+        SqlTopic("app_track", APP_TRACK_SCHEMA, "app_track_clean", CLEANSED_EVENTS_SQL),
+        SqlTopic("web_track", web, "web_track_clean"),
+    ]
+    for parts in [0, 1], [2]:
+        stage_parts(spark, sf0001, source, parts)
+        job = SqlStream(spark, ranges, root, topics)
+        run_available(file_messages(spark, source, 1), job.handle, checkpoint)
+    want = cleanse_events_job(spark, sf0001)
+    got = job.messages("app_track").select(F.from_json("value", want.schema).alias("r")).select("r.*")
+    got, want = as_json(got), as_json(want)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    log = spark.read.parquet(f"{sf0001}/messages.parquet")
+    read = {r.topic: r["count"] for r in log.groupBy("topic").count().collect()}
+    sums = job.ledger.totals().groupBy("topic").agg(F.sum("num_in"), F.sum("num_out")).collect()
+    assert {tuple(r) for r in sums} == {(t, read[t], job.messages(t).count()) for t in ("app_track", "web_track")}
+
+
+def test_sql_stream_refuses_a_topic_without_output(spark, sf0001):
+    ranges = spark.read.parquet(f"{sf0001}/ip_ranges.parquet")
+    with pytest.raises(ValueError, match="output topic"):
+        SqlStream(spark, ranges, new_work_dir(spark, "refused"), [SqlTopic("app_track", APP_TRACK_SCHEMA, "")])

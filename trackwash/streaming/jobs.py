@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackwash.operators.decode import REASON, decode_payloads, quarantine_rows
+from trackwash.functions.sql import register_sql_functions
+from trackwash.operators.decode import REASON, accepted, decode_payloads, quarantine_rows
 from trackwash.operators.records import parse_record, with_record
 from trackwash.operators.region import RegionLookup, usable_ranges
-from trackwash.plans.cleanse import CLEANSED_COLUMNS, cleanse
+from trackwash.plans.cleanse import CLEANSED_COLUMNS, cleanse, encode_messages
 from trackwash.plans.common import APP_OUTPUT_TOPIC, APP_TOPIC, OFFSET_MINUTES
+from trackwash.plans.configured_sql import sql_transform
 from trackwash.plans.enrich import encode_records, enrich
 from trackwash.plans.reports import local_day
 from trackwash.plans.rule_jobs import RuleJob, apply_route
@@ -209,3 +212,68 @@ class EnrichStream:
     def rows(self) -> DataFrame | None:
         out = read_batches(self.spark, self.output)
         return None if out is None else out.drop("batch_id")
+
+
+@dataclass(frozen=True)
+class SqlTopic:
+    """A topic's configuration; without ``sql``, decoded rows are forwarded unchanged."""
+
+    topic: str
+    schema: PayloadSchema
+    output_topic: str
+    sql: str | None = None
+
+
+class SqlStream:
+    """Each configured topic's SQL text over every decoded micro-batch.
+
+    The SQL reads the view ``tbl_filtered_data``.  Its rows are written as JSON
+    messages to the output topic, rejects go to a quarantine, and the counters
+    hold messages read and written by day of processing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, ranges: DataFrame, root: str, topics: list[SqlTopic], clock: Clock | None = None
+    ):
+        if without := [t.topic for t in topics if not t.output_topic]:
+            raise ValueError(f"topics without an output topic: {without}")
+        if len({t.topic for t in topics}) < len(topics):
+            raise ValueError("a topic is configured twice")
+        self.spark = spark
+        self.topics = topics
+        self.root = root.rstrip("/")
+        self.ledger = FlowLedger(spark, f"{self.root}/counters")
+        self.clock = clock or (lambda _batch, _id: datetime.now(timezone.utc))
+        # A stream runs in a copy of this session, made when it starts.
+        register_sql_functions(spark, usable_ranges(ranges))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        day = (self.clock(batch, batch_id).astimezone(timezone.utc) + timedelta(minutes=OFFSET_MINUTES)).strftime("%Y%m%d")
+        counts = []
+        for config in self.topics:
+            read, written = Observation(), Observation()
+            messages = batch.where(F.col("topic") == config.topic).observe(read, F.count(F.lit(1)).alias("n"))
+            decoded = decode_payloads(messages.where(F.length("value") > 0), config.schema).persist()
+            try:
+                write_batch(quarantine_rows(decoded), f"{self.root}/quarantine/{config.topic}", batch_id)
+                rows = accepted(decoded)
+                if config.sql:
+                    rows = sql_transform(batch.sparkSession, rows, config.sql)
+                else:
+                    rows = rows.select(*[name for name, _, _ in config.schema.flat_columns()])
+                encoded = encode_messages(rows, config.output_topic, rows.columns)
+                write_batch(
+                    encoded.observe(written, F.count(F.lit(1)).alias("n")),
+                    f"{self.root}/output/{config.topic}", batch_id,
+                )
+                counts.append((day, config.topic, read.get["n"], written.get["n"]))
+            finally:
+                decoded.unpersist()
+        self.ledger.record(
+            self.spark.createDataFrame(counts, "dt string, topic string, num_in bigint, num_out bigint"), batch_id
+        )
+
+    def messages(self, topic: str) -> DataFrame | None:
+        """The JSON messages written for an input topic."""
+        out = read_batches(self.spark, f"{self.root}/output/{topic}")
+        return None if out is None else out.drop("batch_id")
