@@ -58,10 +58,17 @@ def test_device_profiles_merge_newer_wins(spark):
         "kpart int, offset bigint, t string, clt string, uid string, os string, osv string, model string, mfrs string, av string",
     ).withColumn("ingest_time", ts("t")).drop("t")
     p = tables.device_profiles(rows).first()
-    assert (p.uid, p.messages, p.last_kpart) == ("u3", 3, 1)
-    later = tables.device_profiles(rows.where("kpart = 0 and offset = 1").withColumn("ingest_time", ts(F.lit("2026-03-05 00:00:00"))).withColumn("uid", F.lit("u9")))
-    merged = tables.merge_device_profiles(tables.device_profiles(rows), later).first()
+    assert (p.uid, p.osv, p.messages) == ("u3", "3", 3)
+    table = new_work_dir(spark, "test_devices") + "/table"
+    later = rows.where("kpart = 0 and offset = 1").select(
+        "kpart", F.lit(9).cast("bigint").alias("offset"), "clt", F.lit("u9").alias("uid"), "os", "osv", "model",
+        "mfrs", "av", ts(F.lit("2026-03-05 00:00:00")).alias("ingest_time"),
+    )
+    for load in (rows.where("kpart = 1"), rows, later, rows, later):
+        tables.merge_device_messages(spark, table, load)
+    merged = tables.device_profiles(spark.read.parquet(table)).first()
     assert merged.uid == "u9" and merged.messages == 4
+    assert (merged.first_seen.day, merged.last_seen.day) == (1, 5)
 
 
 def test_reject_reasons_add_up_to_quarantine(spark, sf001):

@@ -113,3 +113,19 @@ def test_repeated_rule_row_is_one_rule(spark):
     (route,) = RJ.compile_routes(spark, cat)
     assert [(o.output_field, o.rule_outputs) for o in route.outputs] == [("parts", 1)]
     assert [tuple(r) for r in cat.rule_lineage_report().collect()] == [("out", "parts", "upper(server_time)")]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_validation_rules_keep_what_each_route_keeps_alone(spark, data_root, name):
+    from trackwash.operators.filters import apply_predicates
+    from trackwash.plans.common import Inputs
+    from trackwash.plans.rule_jobs import RuleJob, apply_validation_rules_job
+
+    folder = f"{data_root}/{name}"
+    job, want = RuleJob(Inputs(spark, folder)), set()
+    for route in job.routes:
+        rows = job.decoded(job.inputs.tables.messages, route.input_topic)
+        kept = apply_predicates(rows, route.predicates).select("kpart", "offset")
+        want |= {(route.pipeline_id, *r) for r in kept.collect()}
+    got = [tuple(r) for r in apply_validation_rules_job(spark, folder).collect()]
+    assert want and len(got) == len(set(got)) and set(got) == want

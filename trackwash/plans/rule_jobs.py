@@ -14,14 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.functions import ab_assignments, gender_label, time_map, url_parts
 from trackwash.operators.decode import accepted, decode_payloads
-from trackwash.operators.filters import apply_predicates
-from trackwash.operators.messages import admit_messages, dedupe_by_address
+from trackwash.operators.filters import all_predicates, apply_predicates
+from trackwash.operators.messages import admit_messages
 from trackwash.operators.region import RegionLookup
 from trackwash.operators.rules import RuleCatalog
 from trackwash.plans.common import APP_TOPIC, WEB_TOPIC, Inputs
@@ -167,11 +168,12 @@ class RuleJob:
         self.routes = compile_routes(inputs.spark, self.catalog)
         self.schemas = {APP_TOPIC: APP_TRACK_SCHEMA, **(schemas or {})}
 
-    def route_for(self, input_topic: str) -> CompiledRoute:
-        for r in self.routes:
-            if r.input_topic == input_topic:
-                return r
-        raise CatalogError(f"no route configured for topic {input_topic!r}")
+    def route_for(self, input_topic: str, output_topic: str | None = None) -> CompiledRoute:
+        """The route between two topics; the output may be left out where the input has one route."""
+        found = [r for r in self.routes if r.input_topic == input_topic and output_topic in (None, r.output_topic)]
+        if len(found) != 1:
+            raise CatalogError(f"{len(found)} routes configured from {input_topic!r} to {output_topic or 'any topic'!r}")
+        return found[0]
 
     def schema_for(self, topic: str) -> PayloadSchema:
         if topic not in self.schemas:
@@ -182,8 +184,8 @@ class RuleJob:
         """Accepted decoded rows of one input topic (all copies)."""
         return accepted(decode_payloads(admit_messages(messages, topic), self.schema_for(topic)))
 
-    def transform(self, messages: DataFrame, topic: str) -> DataFrame:
-        route = self.route_for(topic)
+    def transform(self, messages: DataFrame, topic: str, output_topic: str | None = None) -> DataFrame:
+        route = self.route_for(topic, output_topic)
         return apply_route(self.decoded(messages, topic), route, self.inputs.lookup())
 
 
@@ -198,23 +200,21 @@ def rule_transform_web_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_validation_rules_job(spark: SparkSession, folder: str) -> DataFrame:
-    """(pipeline_id, kpart, pos) of every distinct message its route's predicates keep."""
+    """(pipeline_id, kpart, pos) of every distinct message its route's predicates keep.
+
+    Each input topic is decoded once, for all of its pipelines.
+    """
     job = RuleJob(Inputs(spark, folder))
     parts = []
-    for route in job.routes:
-        rows = job.decoded(job.inputs.tables.messages, route.input_topic)
-        kept = apply_predicates(rows, route.predicates).select("kpart", "offset")
-        parts.append(
-            dedupe_by_address(kept, ["kpart", "offset"]).select(
-                F.lit(route.pipeline_id).cast("bigint").alias("pipeline_id"),
-                "kpart",
-                F.col("offset").alias("pos"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for topic in sorted({route.input_topic for route in job.routes}):
+        keepers = []
+        for route in (r for r in job.routes if r.input_topic == topic):
+            kept = all_predicates(route.predicates)
+            keepers.append(F.when(F.lit(True) if kept is None else kept, F.lit(route.pipeline_id).cast("bigint")))
+        rows = job.decoded(job.inputs.tables.messages, topic)
+        kept = rows.select(F.explode(F.array_compact(F.array(*keepers))).alias("pipeline_id"), "kpart", "offset")
+        parts.append(kept.distinct().withColumnRenamed("offset", "pos"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _catalog(spark: SparkSession, folder: str) -> RuleCatalog:

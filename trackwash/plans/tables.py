@@ -80,37 +80,25 @@ def device_profiles(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
     )
     return agg.select(
-        "clt", *[F.col(f"l.{a}").alias(a) for a in DEVICE_ATTRIBUTES], "first_seen", "last_seen",
-        "messages", F.col("l.kpart").alias("last_kpart"), F.col("l.offset").alias("last_offset"),
+        "clt", *[F.col(f"l.{a}").alias(a) for a in DEVICE_ATTRIBUTES], "first_seen", "last_seen", "messages"
     )
 
 
-def merge_device_profiles(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Newer messages overwrite older attributes; first/last seen widen; counts add up."""
-    if existing is None:
-        return updates
-    both = existing.unionByName(updates)
-    latest = F.max(F.struct("last_seen", "last_kpart", "last_offset", *DEVICE_ATTRIBUTES))
-    agg = both.groupBy("clt").agg(
-        latest.alias("l"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("messages").alias("messages"),
-    )
-    return agg.select(
-        "clt", *[F.col(f"l.{a}").alias(a) for a in DEVICE_ATTRIBUTES], "first_seen", "last_seen",
-        "messages", F.col("l.last_kpart").alias("last_kpart"), F.col("l.last_offset").alias("last_offset"),
-    )
+def merge_device_messages(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append the device attributes of messages whose (kpart, offset) is not yet in the table.
+
+    The table has one narrow row per message, so that loading a message again
+    changes no count; ``device_profiles`` of the table are the current profiles.
+    """
+    fresh = dedupe_by_address(rows.select(*CLEAN_KEY, "ingest_time", "clt", *DEVICE_ATTRIBUTES), CLEAN_KEY)
+    existing = read_if_written(spark, table)
+    if existing is not None:
+        fresh = fresh.join(existing.select(*CLEAN_KEY), CLEAN_KEY, "left_anti")
+    fresh.write.mode("append").parquet(table)
 
 
 def device_profile_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs(spark, folder)
-    rows = require_client_id(
-        inputs.app_accepted().select("kpart", "offset", "ingest_time", "clt", *DEVICE_ATTRIBUTES)
-    )
-    updates = device_profiles(dedupe_by_address(rows, ["kpart", "offset"]))
-    table = new_work_dir(spark, "device_profiles") + "/table"
-    merge_device_profiles(read_if_written(spark, table), updates).write.mode("errorifexists").parquet(table)
-    return spark.read.parquet(table).select(
-        "clt", *DEVICE_ATTRIBUTES, "first_seen", "last_seen", "messages"
-    )
+    """Load the device attributes of all app_track messages and return the profiles."""
+    table = new_work_dir(spark, "device_messages") + "/table"
+    merge_device_messages(spark, table, require_client_id(Inputs(spark, folder).app_accepted()))
+    return device_profiles(spark.read.parquet(table))
