@@ -127,6 +127,30 @@ def test_shared_passages(documents):
     assert sum(len((rest[i].text or "").split()) for i in (0, 1, 2, 3)) < 300 + 90 + 80 + 10
 
 
+def _words_of(seed, n):
+    rng = random.Random(seed)
+    return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+
+def _spans(spark, texts):
+    """Words of each document that are in a passage, for made-up texts given as lists of words."""
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {}
+    for r in passages.shared_passages(rows).collect():
+        for doc, first, end in ((r.doc_id, r.first_word, r.end_word), (r.source_doc_id, r.source_first_word, r.source_end_word)):
+            found.setdefault(doc, set()).update(range(first, end))
+    return found
+
+
+def test_passages_whose_parts_are_elsewhere_too(spark):
+    shared, texts = _words_of(1, 90), []
+    # Many copies of the parts, so that some come before both documents with the whole.
+    for i in range(12):
+        texts.append(_words_of(100 + i, 60) + (shared[:49] if i % 2 else shared[41:]) + _words_of(200 + i, 60))
+    texts += [_words_of(300 + i, 60) + shared + _words_of(400 + i, 60) for i in range(2)]
+    assert _spans(spark, texts) == {12: set(range(60, 150)), 13: set(range(60, 150))}
+
+
 def test_word_by_word_encoding_equals_whole_texts(documents):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(tokenizer_path(name))
