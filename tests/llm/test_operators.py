@@ -151,6 +151,13 @@ def test_passages_whose_parts_are_elsewhere_too(spark):
     assert _spans(spark, texts) == {12: set(range(60, 150)), 13: set(range(60, 150))}
 
 
+def test_passages_go_on_past_changed_words_at_their_ends(spark):
+    passage = _words_of(1, 64)
+    changed = [f"other{k}" if k in (7, 56) else w for k, w in enumerate(passage)]
+    texts = [_words_of(2, 30) + passage + _words_of(3, 30), _words_of(4, 30) + changed + _words_of(5, 30)]
+    assert _spans(spark, texts) == {0: set(range(30, 94)), 1: set(range(30, 94))}
+
+
 def test_word_by_word_encoding_equals_whole_texts(documents):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(tokenizer_path(name))
