@@ -151,6 +151,21 @@ def test_passages_whose_parts_are_elsewhere_too(spark):
     assert _spans(spark, texts) == {12: set(range(60, 150)), 13: set(range(60, 150))}
 
 
+def test_passages_with_changed_words(spark):
+    texts, rng = [], random.Random(7)
+    for i, share in enumerate([0.05, 0.1, 0.15, 0.18] * 10):
+        passage = _words_of(i, 120)
+        changed = list(passage)
+        for k in rng.sample(range(120), int(120 * share)):
+            changed[k] = f"changed{i}.{k}"
+        texts += [_words_of(1000 + i, 40) + passage, changed + _words_of(2000 + i, 40)]
+    every_eighth = [f"other{k}" if k % 8 == 7 else w for k, w in enumerate(_words_of(50, 200))]
+    texts += [_words_of(50, 200), every_eighth]
+    found = _spans(spark, texts)
+    assert len(found) == len(texts)
+    assert sum(len(found[i]) for i in range(80)) >= 0.95 * 80 * 120 and len(found[81]) >= 199
+
+
 def test_passages_go_on_past_changed_words_at_their_ends(spark):
     passage = _words_of(1, 64)
     changed = [f"other{k}" if k in (7, 56) else w for k, w in enumerate(passage)]
