@@ -21,7 +21,7 @@ from trackwash.llm import (
     sampled_pieces,
     token_files,
 )
-from trackwash.llm.lattice import pieces_path
+from trackwash.llm.lattice import Lattice, load_pieces, load_tree, pieces_path
 from trackwash.llm.tokens import load_tokenizer, tokenizer_path
 
 SCHEMA = "doc_id long, text string, lang string, key string, node long, part int, length int, ranges string"
@@ -229,6 +229,14 @@ def test_sampled_pieces_are_lossless_and_reproducible(documents):
     assert len({tuple(r.pieces) for r in first if r.doc_id in (0, 1)}) == 2
 
 
+def test_every_piece_of_text_is_in_the_lattice():
+    special = {"<unk>", "<s>", "</s>", *(f"<0x{b:02X}>" for b in range(256))}
+    pieces = {p: i for i, p in enumerate(load_pieces(pieces_path())) if p not in special}
+    lattice = Lattice(load_tree(pieces_path()), list(pieces))
+    assert lattice.edges[lattice.starts, lattice.sizes - 1].tolist() == list(pieces.values())
+    assert "▁information" in pieces and "</" in pieces
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     rows = languages.document_languages_job(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     held = rows.where("held_out").collect()

@@ -16,19 +16,29 @@ import numpy as np
 # Words are cut after so many characters, which bounds the lattice and keeps
 # probabilities of whole words above the smallest float.
 LONGEST_WORD = 32
-LONGEST_PIECE = 10
 BLANK = "▁"
 
 
+def _model(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 @lru_cache(maxsize=2)
 def load_pieces(path: str) -> tuple[str, ...]:
     """The pieces of a ``sentencepiece`` model file, by id."""
-    from sentencepiece import SentencePieceProcessor
-
-    model = SentencePieceProcessor(model_file=path)
+    model = _model(path)
     return tuple(model.id_to_piece(i) for i in range(len(model)))
 
 
+def text_pieces(path: str) -> dict[str, int]:
+    """Ids of the pieces that stand for text: not control signs, the unknown piece or single bytes."""
+    model = _model(path)
+    special = (model.is_control, model.is_unknown, model.is_byte)
+    return {p: i for i, p in enumerate(load_pieces(path)) if p and not any(is_kind(i) for is_kind in special)}
+
+
 def pieces_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -36,11 +46,10 @@ def pieces_path(folder: str | None = None) -> str:
 class PieceTree:
     """Prefix tree of the pieces, one sorted array of (parent, character) keys a level."""
 
-    def __init__(self, pieces: tuple[str, ...]):
-        ids = {p: i for i, p in enumerate(pieces) if 0 < len(p) <= LONGEST_PIECE and not p.startswith("<")}
+    def __init__(self, ids: dict[str, int]):
         parents = {"": 0}
         self.levels = []
-        for size in range(1, LONGEST_PIECE + 1):
+        for size in range(1, max(map(len, ids)) + 1):
             prefixes = sorted({p[:size] for p in ids if len(p) >= size})
             keys = np.array([parents[p[:-1]] << 21 | ord(p[-1]) for p in prefixes], "i8")
             self.levels.append((keys, np.array([ids.get(p, -1) for p in prefixes], "i4")))
@@ -49,7 +58,7 @@ class PieceTree:
 
 @lru_cache(maxsize=2)
 def load_tree(path: str) -> PieceTree:
-    return PieceTree(load_pieces(path))
+    return PieceTree(text_pieces(path))
 
 
 class Lattice:
@@ -64,7 +73,7 @@ class Lattice:
         self.starts = np.cumsum(self.sizes + 1) - self.sizes - 1
         self.codes = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), "u4").astype("i8")
         room = np.repeat(self.starts + self.sizes, self.sizes + 1) - np.arange(len(self.codes))
-        self.edges = np.full((len(self.codes), LONGEST_PIECE), -1, "i4")
+        self.edges = np.full((len(self.codes), len(tree.levels)), -1, "i4")
         at, node = np.arange(len(self.codes)), np.zeros(len(self.codes), "i8")
         for depth, (keys, pieces) in enumerate(tree.levels):
             inside = room[at] > depth
@@ -85,8 +94,8 @@ class Lattice:
         order = np.argsort(-self.sizes, kind="stable")
         starts, sizes = self.starts[order], -self.sizes[order]
         for done in range(-sizes[0] if len(sizes) else 0):
-            at = starts[: np.searchsorted(sizes, -done)] + done
-            for depth in range(LONGEST_PIECE):
+            for depth in range(min(self.edges.shape[1], -sizes[0] - done)):
+                at = starts[: np.searchsorted(sizes, -done - depth)] + done
                 pieces = self.edges[at, depth]
                 known = pieces >= 0
                 sums[at[known] + depth + 1] += sums[at[known]] * weights[pieces[known]]

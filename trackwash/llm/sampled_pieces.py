@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwash.llm.lattice import BLANK, LONGEST_PIECE, LONGEST_WORD, Lattice, load_pieces, load_tree, pieces_path
+from trackwash.llm.lattice import BLANK, LONGEST_WORD, Lattice, load_pieces, load_tree, pieces_path
 from trackwash.sources.tables import read_table
 
 # Stands for a word mark of the text itself while texts are split; no vocabulary has it.
@@ -69,8 +69,8 @@ class PieceSampler:
         sums = lattice.forward(self.weights, self.unknown)
 
         # For every character the chances that the piece before it has 1, 2, ... characters, added up.
-        chances = np.zeros((len(sums), LONGEST_PIECE))
-        for depth in range(LONGEST_PIECE):
+        chances = np.zeros(lattice.edges.shape)
+        for depth in range(chances.shape[1]):
             at = np.flatnonzero(lattice.edges[:, depth] >= 0)
             chances[at + depth + 1, depth] = sums[at] * self.weights[lattice.edges[at, depth]]
         unknown = lattice.edges[:, 0] < 0
@@ -89,7 +89,7 @@ class PieceSampler:
         while len(active):
             draw = mixed(seeds[active] + (end - lattice.starts[word[active]]).astype("u8")) >> np.uint64(11)
             draw = draw * 2.0**-53 * chances[end, -1]
-            depth = np.minimum((draw[:, None] >= chances[end]).sum(axis=1), LONGEST_PIECE - 1)
+            depth = np.minimum((draw[:, None] >= chances[end]).sum(axis=1), chances.shape[1] - 1)
             start = end - depth - 1
             pieces = lattice.edges[start, depth]
             drawn.append((active * 64 + start - lattice.starts[word[active]], np.where(pieces >= 0, pieces, -1 - lattice.codes[start])))
