@@ -72,6 +72,25 @@ def test_empty_tables(empty):
 
 
 def test_repeated_strings_match_a_plain_search(documents):
+    _compare_with_plain_search(documents)
+
+
+def test_a_common_notice_is_not_sorted_in_one_piece(spark, monkeypatch):
+    limit, plain = 4000, repeated_strings.repeated_starts
+
+    def bounded(texts, length):
+        assert sum(map(len, texts)) < 3 * limit
+        return plain(texts, length)
+
+    monkeypatch.setattr(repeated_strings, "BLOCK_BYTES", limit)
+    monkeypatch.setattr(repeated_strings, "repeated_starts", bounded)
+    # Made-up texts around one notice; every fifth has the same words before it.
+    notice, before = " ".join(_words_of(1, 25)), " ".join(_words_of(2, 20))
+    texts = [" ".join([*_words_of(10 + i, 40), before if i % 5 == 0 else "", notice, *_words_of(1000 + i, 40)]) for i in range(150)]
+    _compare_with_plain_search(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+def _compare_with_plain_search(documents):
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     times = Counter(t[i : i + 200] for _, t in texts for i in range(len(t) - 199))
     got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeated_strings.remove_repeats(documents).collect())

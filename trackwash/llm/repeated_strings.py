@@ -11,7 +11,9 @@ those whose core occurs once are dropped before any text moves.
 Stretches that differ are sorted in two stages: only suffixes smaller than their
 successors are sorted directly, all others are induced by scanning the buckets
 of first bytes in order.  A stretch whose core only comes with equal stretches
-needs no sorting: each of its suffixes has its copy as neighbour.
+needs no sorting: each of its suffixes has its copy as neighbour.  Where a core
+has more different stretches than fit in a block, its strings are dealt out by
+their own hashes and counted, so no task holds all of them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.llm.sampled_pieces import mixed
@@ -32,7 +34,7 @@ LENGTH = 200
 ANCHOR = 16
 # Symbols of 9 bits (a byte plus one; 0 ends a stretch) in a 64-bit word.
 PACKED = 7
-# Bytes of stretches that are sorted at a time; stretches of one core stay together.
+# Bytes of stretches that are sorted at a time; a core with more is not sorted but counted by string.
 BLOCK_BYTES = 256 << 10
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -88,6 +90,13 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple
     return begin, last + length, core ^ late.astype("u8"), text(begin, last + length)
 
 
+def string_hashes(text: bytes, length: int = LENGTH) -> np.ndarray:
+    """A hash of each string of ``length`` bytes in the text."""
+    data = np.frombuffer(text, "u1").astype("u8") + np.uint64(1)
+    sums = np.r_[np.uint64(0), np.cumsum(data * _powers(_BASE, len(data))[: len(data)])]
+    return mixed((sums[length:] - sums[:-length]) * _powers(_INVERSE, len(data))[: len(data) - length + 1])
+
+
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of an array of numbers from 0 to 256 in order of their first ``depth`` symbols at least."""
     n = len(symbols)
@@ -204,9 +213,11 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 )
 
     found = rows.mapInArrow(split, "core long, stretch long, node long, first int, size int, copies long")
-    same_core = Window.partitionBy("core")
-    repeated = found.withColumn("times", F.sum("copies").over(same_core)).where("times > 1")
-    repeated.drop("times").write.parquet(f"{folder}/stretches")
+    found.write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    common = found.groupBy("core").agg(F.sum("copies").alias("times")).where("times > 1").select("core")
+    repeated = found.join(common, "core")
+    repeated.write.parquet(f"{folder}/stretches")
     repeated = spark.read.parquet(f"{folder}/stretches")
 
     place = F.struct("node", "first", "size")
@@ -219,9 +230,14 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         "core", "stretch", F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("at.size").cast("long").alias("to"))).alias("ranges")
     )
 
-    wanted = kinds.where("kinds > 1").groupBy(F.col("at.node").alias("node")).agg(
-        F.collect_list(F.struct("core", "stretch", "times", "at.first", "at.size")).alias("wanted")
-    )
+    def texts_with(kinds: DataFrame) -> DataFrame:
+        """The texts that have the given stretches, with their places."""
+        wanted = kinds.groupBy(F.col("at.node").alias("node")).agg(
+            F.collect_list(F.struct("core", "stretch", "times", "at.first", "at.size")).alias("wanted")
+        )
+        return rows.join(wanted, "node")
+
+    most = BLOCK_BYTES // length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +250,7 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     whole = pa.int64()
     cut_schema = pa.schema([("core", whole), ("stretch", whole), ("times", whole), ("text", pa.binary())])
-    texts = rows.join(wanted, "node").mapInArrow(cut, "core long, stretch long, times long, text binary")
+    texts = texts_with(kinds.where(F.col("kinds").between(2, most))).mapInArrow(cut, "core long, stretch long, times long, text binary")
     # Equal documents give the same stretches again.
     texts = texts.repartition("core").sortWithinPartitions("core", "stretch")
 
@@ -262,7 +278,25 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     range_schema = pa.schema([("core", whole), ("stretch", whole), ("ranges", _RANGES)])
     sorted_kinds = texts.mapInArrow(sort, f"core long, stretch long, ranges {RANGES}").where(F.size("ranges") > 0)
-    spans = repeated.join(alone.unionAll(sorted_kinds), ["core", "stretch"]).select(
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut(batches):
+            for core, stretch, times, text in zip(*(c.to_pylist() for c in batch.columns)):
+                strings = string_hashes(text, length).view("i8")
+                same = [pa.array(np.full(len(strings), x)) for x in (core, stretch, times)]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array(np.arange(len(strings))), pa.array(strings)], ["core", "stretch", "times", "start", "string"]
+                )
+
+    once = texts_with(kinds.where(F.col("kinds") > most)).dropDuplicates(["node"])
+    once.mapInArrow(hashed, "core long, stretch long, times long, start long, string long").write.parquet(f"{folder}/strings")
+    strings = spark.read.parquet(f"{folder}/strings")
+    again = strings.groupBy("core", "string").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    # Strings of one stretch overlap, so the first and the last bound what is repeated.
+    counted = strings.join(again, ["core", "string"]).groupBy("core", "stretch").agg(
+        F.array(F.struct(F.min("start").alias("from"), (F.max("start") + length).alias("to"))).alias("ranges")
+    )
+    spans = repeated.join(alone.unionAll(sorted_kinds).unionAll(counted), ["core", "stretch"]).select(
         "node", F.transform("ranges", lambda r: F.struct((r["from"] + F.col("first")).alias("from"), (r["to"] + F.col("first")).alias("to"))).alias("ranges")
     ).distinct()
     return spans.groupBy("node").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
