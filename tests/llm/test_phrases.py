@@ -73,7 +73,7 @@ def test_chunks_of_any_size_change_nothing(spark):
 
 def test_groups_with_one_fingerprint_are_counted_apart(monkeypatch):
     plain = phrases.Chunk.fingerprints
-    monkeypatch.setattr(phrases.Chunk, "fingerprints", lambda self, places, words: plain(self, places, words) % 3)
+    monkeypatch.setattr(phrases.Chunk, "fingerprints", lambda self, *group: plain(self, *group) % 3)
     chunk = phrases.Chunk("en", b"a b a c b a b a . c b a b")
     counts = Counter()
     for r in chunk.counted(0, chunk.places(2), 2).to_pylist():

@@ -37,6 +37,7 @@ BLOCK_CHARACTERS = 1 << 20
 REMEMBERED_SLICES = 300_000
 SHORT_SLICE = 200
 NO_MERGE = 1 << 30
+DECODED = "doc_id long, ids binary, decoded binary"
 
 # Classes of characters.  White space is told apart by whether more white space (or nothing) follows.
 BREAK, LETTER, NUMBER, OTHER, SPACES, LAST_BLANK, LAST_SPACE, SHORT_ENDING, LONG_ENDING = range(9)
@@ -253,55 +254,62 @@ def _blocks(texts: Iterator[str]) -> Iterator[list[str]]:
         yield block
 
 
-def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
-    """``doc_id, ids, starts`` for ``doc_id, text``.
-
-    ``ids`` are the tokens by the rank file, ``starts`` the byte of the text at
-    which each begins, both as unsigned little-endian 4-byte integers.
-    """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = load_byte_pairs(ranks)
-        for batch in batches:
-            encoded, starts = [], []
-            for block in _blocks(text.as_py() or "" for text in batch.column("text")):
-                encoded += pairs.encode(block)
+def _encoded(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
+    pairs = load_byte_pairs(ranks)
+    for batch in batches:
+        at = 0
+        for block in _blocks(text.as_py() or "" for text in batch.column("text")):
+            encoded, starts = pairs.encode(block), []
             for ids in encoded:
                 lengths = pairs.lengths[np.frombuffer(ids, "<u4")]
                 starts.append((np.cumsum(lengths) - lengths).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(encoded, pa.binary()), pa.array(starts, pa.binary())], ["doc_id", "ids", "starts"]
+                [batch.column("doc_id").slice(at, len(block)), pa.array(encoded, pa.binary()), pa.array(starts, pa.binary())],
+                ["doc_id", "ids", "starts"],
             )
+            at += len(block)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: str, first: int = 0, end: int | None = None) -> Iterator[pa.RecordBatch]:
+    words = load_byte_pairs(ranks).words
+    for batch in batches:
+        texts = []
+        for ids, starts in zip(batch.column("ids"), batch.column("starts")):
+            ids, starts = (np.frombuffer(column.as_py(), "<u4") for column in (ids, starts))
+            a = max(int(np.searchsorted(starts, first, "right")) - 1, 0)
+            b = len(ids) if end is None else int(np.searchsorted(starts, end))
+            skipped = first - int(starts[a]) if len(ids) else 0
+            text = b"".join([words[i] for i in ids[a:b].tolist()])
+            texts.append(text[skipped : None if end is None else max(skipped + end - first, 0)])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
+        )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, starts binary")
+
+def encode_texts(documents: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id, ids, starts`` for ``doc_id, text``.
+
+    ``ids`` are the tokens by the rank file, ``starts`` the byte of the text at
+    which each begins, both as unsigned little-endian 4-byte integers.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(lambda batches: _encoded(batches, ranks), "doc_id long, ids binary, starts binary")
 
 
 def decode_texts(tokens: DataFrame, ranks: str, first: int = 0, end: int | None = None) -> DataFrame:
     """``doc_id, ids, decoded``: the bytes of each text from ``first`` to before ``end``; only their tokens are decoded."""
+    return tokens.mapInArrow(lambda batches: _decoded(batches, ranks, first, end), DECODED)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = load_byte_pairs(ranks).words
-        for batch in batches:
-            texts = []
-            for ids, starts in zip(batch.column("ids"), batch.column("starts")):
-                ids, starts = (np.frombuffer(column.as_py(), "<u4") for column in (ids, starts))
-                a = max(int(np.searchsorted(starts, first, "right")) - 1, 0)
-                b = len(ids) if end is None else int(np.searchsorted(starts, end))
-                skipped = first - int(starts[a]) if len(ids) else 0
-                text = b"".join([words[i] for i in ids[a:b].tolist()])
-                texts.append(text[skipped : None if end is None else max(skipped + end - first, 0)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"]
-            )
 
-    return tokens.mapInArrow(decode, "doc_id long, ids binary, decoded binary")
+def encode_and_decode(documents: DataFrame, ranks: str) -> DataFrame:
+    """``doc_id, ids, decoded`` of whole texts, both ways in one worker and a block of texts at a time."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(lambda batches: _decoded(_encoded(batches, ranks), ranks), DECODED)
 
 
 def document_byte_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return its number of tokens and digests of both."""
-    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    decoded = decode_texts(encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
-    return decoded.select(
+    return encode_and_decode(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.tiktoken")).select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
