@@ -7,9 +7,11 @@ groups come from prefix polynomials, computed for a whole chunk at once.
    of each.  A shuffle adds up the counts by fingerprint.
 2. Back in the chunks, longer groups are counted where all pairs in them are
    frequent, since no other group can be frequent.
-3. The pointers of frequent fingerprints are followed to the text.  Only these
-   phrases are written out, and their counts are added up again by their words,
-   so that phrases with one fingerprint are told apart.
+3. One pointer of each frequent group is followed to the text, and only these
+   phrases are written out.
+
+Phrases with one fingerprint are told apart: within a chunk by their words, across
+chunks by a second hash, and each is read from the text by a pointer of its own.
 
 A phrase never crosses a mark, a line end or a document.  A null text counts as
 empty and a null language as ``und``.  Repeated rows count each time, and other
@@ -40,7 +42,7 @@ MARK = b"."
 CLEANED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", MARK * 10 + b" ")
 BASE = 0x9E3779B97F4A7C15
 CHUNKS = "lang string, n_words long, size long, text binary"
-POINTERS = "fingerprint long, words int, times long, chunk long, place int"
+POINTERS = "fingerprint long, second int, words int, times long, chunk long, place int"
 
 
 class Chunk:
@@ -51,19 +53,20 @@ class Chunk:
         numbers = {word: number for number, word in enumerate(dict.fromkeys(self.words))}
         self.ids = np.array(list(map(numbers.__getitem__, self.words)), np.int64)
         seed = xxhash.xxh3_64_intdigest(lang.encode())
-        hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in numbers], np.uint64)[self.ids]
+        hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(word, seed) for word in numbers]), np.uint64).reshape(-1, 2)
         powers, self._inverse = (
-            np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64))
+            np.cumprod(np.full(len(self.ids), base, np.uint64)) for base in (BASE, pow(BASE, -1, 1 << 64))
         )
-        self._prefix = np.append(np.uint64(0), np.cumsum(hashes * powers))
+        self._prefixes = [np.append(np.uint64(0), np.cumsum(half[self.ids] * powers)) for half in hashes.T]
         self._marks = np.append(0, np.cumsum(self.ids == 0))
 
     def places(self, words: int) -> np.ndarray:
         """Where groups of so many words start that no mark cuts."""
         return np.flatnonzero(self._marks[words:] == self._marks[:-words])
 
-    def fingerprints(self, places: np.ndarray, words: int) -> np.ndarray:
-        return ((self._prefix[places + words] - self._prefix[places]) * self._inverse[places]).view(np.int64)
+    def fingerprints(self, places: np.ndarray, words: int, which: int = 0) -> np.ndarray:
+        prefix = self._prefixes[which]
+        return ((prefix[places + words] - prefix[places]) * self._inverse[places]).view(np.int64)
 
     def counted(self, chunk: int, places: np.ndarray, words: int) -> pa.RecordBatch:
         """``POINTERS`` of the groups at the places, one row for equal groups."""
@@ -75,11 +78,12 @@ class Chunk:
             ids = self.ids[places + k]
             new |= ids[1:] != ids[:-1]
         first = np.flatnonzero(np.append(True, new)) if len(places) else places
-        times = np.diff(np.append(first, len(places)))
+        times, places = np.diff(np.append(first, len(places))), places[first]
+        second = (self.fingerprints(places, words, 1) >> 32).astype("i4")
         return pa.RecordBatch.from_arrays(
-            [pa.array(prints[first]), pa.array(np.full(len(first), words, "i4")), pa.array(times),
-             pa.array(np.full(len(first), chunk)), pa.array(places[first].astype("i4"))],
-            ["fingerprint", "words", "times", "chunk", "place"],
+            [pa.array(prints[first]), pa.array(second), pa.array(np.full(len(first), words, "i4")), pa.array(times),
+             pa.array(np.full(len(first), chunk)), pa.array(places.astype("i4"))],
+            ["fingerprint", "second", "words", "times", "chunk", "place"],
         )
 
 
@@ -166,9 +170,11 @@ def frequent_phrases(documents: DataFrame, folder: str, min_count: int = MIN_COU
     short = store(_frequent(_in_chunks(chunks, count_short, POINTERS), min_count), "short")
     pairs = short.where("words = 2").groupBy("chunk").agg(F.collect_list("place").alias("found"))
     long = store(_frequent(_in_chunks(chunks.join(pairs, "chunk"), count_long, POINTERS), min_count), "long")
-    pointers = short.union(long).groupBy("chunk").agg(F.collect_list(F.struct("place", "words", "times")).alias("found"))
-    phrases = _in_chunks(chunks.join(pointers, "chunk"), read, "lang string, phrase string, words int, times long")
-    counts = phrases.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
+    groups = short.union(long).groupBy("fingerprint", "second", "words").agg(
+        F.sum("times").alias("times"), F.min(F.struct("chunk", "place")).alias("at")
+    ).where(F.col("times") >= min_count)
+    pointers = groups.groupBy("at.chunk").agg(F.collect_list(F.struct("at.place", "words", "times")).alias("found"))
+    counts = _in_chunks(chunks.join(pointers, "chunk"), read, "lang string, phrase string, words int, times long")
     return store(counts.join(chunks.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang"), "phrases")
 
 
