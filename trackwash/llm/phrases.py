@@ -5,10 +5,11 @@ groups come from prefix polynomials, computed for a whole chunk at once.
 
 1. Each chunk counts its single words and pairs, with a pointer to one occurrence
    of each.  A shuffle adds up the counts by fingerprint.
-2. Back in the chunks, longer groups are counted where all pairs in them are
-   frequent, since no other group can be frequent.
+2. Back in the chunks, three words are counted where both pairs in them are
+   frequent, since no others can be frequent.
 3. One pointer of each frequent group is followed to the text, and only these
-   phrases are written out.
+   phrases are written out.  Longer ones are counted there by their text, where
+   all groups of three words in them are frequent.
 
 Phrases with one fingerprint are told apart: within a chunk by their words, across
 chunks by a second hash, and each is read from the text by a pointer of its own.
@@ -36,7 +37,7 @@ MIN_COUNT = 100
 TOP = 2000
 # A phrase is left out if a longer one has at least this share of its occurrences.
 ABSORBED_PERCENT = 100
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 # Marks and line ends all become one mark between blanks, which no word can hold.
 MARK = b"."
 CLEANED = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", MARK * 10 + b" ")
@@ -68,6 +69,14 @@ class Chunk:
         prefix = self._prefixes[which]
         return ((prefix[places + words] - prefix[places]) * self._inverse[places]).view(np.int64)
 
+    def going_on(self, known: pa.Array, short: int, words: int) -> np.ndarray:
+        """Where groups of ``words`` start in which all groups of ``short`` words equal one at a ``known`` place."""
+        places, known = self.places(short), known.to_numpy().astype(np.int64)
+        equal = np.zeros(len(self.words), bool)
+        equal[places[np.isin(self.fingerprints(places, short), self.fingerprints(known, short))]] = True
+        last = words - short
+        return np.flatnonzero(np.logical_and.reduce([equal[k : len(equal) - last + k] for k in range(last + 1)]))
+
     def counted(self, chunk: int, places: np.ndarray, words: int) -> pa.RecordBatch:
         """``POINTERS`` of the groups at the places, one row for equal groups."""
         prints = self.fingerprints(places, words)
@@ -148,33 +157,33 @@ def frequent_phrases(documents: DataFrame, folder: str, min_count: int = MIN_COU
         for words in (1, 2):
             yield chunk.counted(number, chunk.places(words), words)
 
-    def count_long(chunk: Chunk, lang: str, number: int, found: pa.ListScalar) -> Iterator[pa.RecordBatch]:
-        pairs = chunk.places(2)
-        known = chunk.fingerprints(found.values.to_numpy().astype(np.int64), 2)
-        frequent = np.zeros(len(chunk.words), bool)
-        frequent[pairs[np.isin(chunk.fingerprints(pairs, 2), known)]] = True
-        going_on = frequent
-        for words in range(3, LONGEST + 1):
-            going_on = going_on[:-1] & frequent[words - 2 :]
-            yield chunk.counted(number, np.flatnonzero(going_on), words)
-
-    def read(chunk: Chunk, lang: str, number: int, found: pa.ListScalar) -> Iterator[pa.RecordBatch]:
-        places, words, times = found.values.flatten()
-        phrases = [b" ".join(chunk.words[a : a + n]) for a, n in zip(places.to_pylist(), words.to_pylist())]
+    def count_threes(chunk: Chunk, lang: str, number: int, pairs: pa.ListScalar) -> Iterator[pa.RecordBatch]:
+        yield chunk.counted(number, chunk.going_on(pairs.values, 2, 3), 3)
+
+    def read(chunk: Chunk, lang: str, number: int, pointers: pa.ListScalar, threes: pa.ListScalar) -> Iterator[pa.RecordBatch]:
+        found = list(zip(*(column.to_pylist() for column in pointers.values.flatten()))) if pointers.is_valid else []
+        if threes.is_valid:
+            for words in range(4, LONGEST + 1):
+                longer = chunk.counted(number, chunk.going_on(threes.values, 3, words), words)
+                found += zip(*(longer.column(name).to_pylist() for name in ("place", "words", "times")))
+        phrases = pa.array([b" ".join(chunk.words[place : place + words]) for place, words, _ in found], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), words, times],
+            [pa.array([lang] * len(found), pa.string()), phrases.cast(pa.string()),
+             pa.array([words for _, words, _ in found], pa.int32()), pa.array([times for *_, times in found], pa.int64())],
             ["lang", "phrase", "words", "times"],
         )
 
     chunks = store(_cut_texts(documents, chunk_bytes).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
     short = store(_frequent(_in_chunks(chunks, count_short, POINTERS), min_count), "short")
-    pairs = short.where("words = 2").groupBy("chunk").agg(F.collect_list("place").alias("found"))
-    long = store(_frequent(_in_chunks(chunks.join(pairs, "chunk"), count_long, POINTERS), min_count), "long")
-    groups = short.union(long).groupBy("fingerprint", "second", "words").agg(
+    pairs = short.where("words = 2").groupBy("chunk").agg(F.collect_list("place").alias("pairs"))
+    threes = store(_frequent(_in_chunks(chunks.join(pairs, "chunk"), count_threes, POINTERS), min_count), "threes")
+    groups = short.union(threes).groupBy("fingerprint", "second", "words").agg(
         F.sum("times").alias("times"), F.min(F.struct("chunk", "place")).alias("at")
     ).where(F.col("times") >= min_count)
-    pointers = groups.groupBy("at.chunk").agg(F.collect_list(F.struct("at.place", "words", "times")).alias("found"))
-    counts = _in_chunks(chunks.join(pointers, "chunk"), read, "lang string, phrase string, words int, times long")
+    pointers = groups.groupBy("at.chunk").agg(F.collect_list(F.struct("at.place", "words", "times")).alias("pointers"))
+    marked = pointers.join(threes.groupBy("chunk").agg(F.collect_list("place").alias("threes")), "chunk", "full")
+    phrases = _in_chunks(chunks.join(marked, "chunk"), read, "lang string, phrase string, words int, times long")
+    counts = phrases.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count)
     return store(counts.join(chunks.groupBy("lang").agg(F.sum("n_words").alias("n")), "lang"), "phrases")
 
 
