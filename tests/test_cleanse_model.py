@@ -41,11 +41,11 @@ def test_quarantine_matches_model(spark, folder, model):
 
 
 def test_decode_events_matches_model(spark, folder, model):
-    cols = ["kpart", "pos", "dur", "eid", "et", "server_time", "gender", "paid", "amount", "clt", "ip",
+    cols = ["kpart", "msg_pos", "pos", "dur", "eid", "et", "server_time", "gender", "paid", "amount", "clt", "ip",
             "ab", "kv", "meta__pos", "meta__host", "ext__label", "ext__reserved", "dname", "ua"]
     seen = {}
     for m, row in model["decoded"]:
-        seen[(m.kpart, m.pos)] = {**row, "kpart": m.kpart}
+        seen[(m.kpart, m.pos)] = {**row, "kpart": m.kpart, "msg_pos": m.pos}
     want = bag(seen.values(), cols)
     got = bag(C.decode_events_job(spark, folder).collect(), cols)
     assert got == want, diff(want, got)

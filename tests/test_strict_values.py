@@ -29,6 +29,10 @@ def test_only_one_strict_json_object_is_accepted(spark):
         '{"clt":"a"} trailing': "not_json",
         '{"clt":"a"}{"clt":"b"}': "not_json",
         '{"clt":"a"},{"clt":"b"}': "not_json",
+        '{"clt":"a"}]': "not_json",
+        '{"clt":"a"}],x': "not_json",
+        '{"clt":"a"},{"_end_of_text":"1"}],[': "not_json",
+        '1],[': "not_json",
         '{"dur":NaN}': "not_json",
         '{"clt":"a"': "not_json",
         "[1]": "not_object",
@@ -40,6 +44,14 @@ def test_only_one_strict_json_object_is_accepted(spark):
     assert dict(zip(expected, _reasons(spark, list(expected)))) == expected
 
 
+def test_a_nested_object_takes_no_text_after_it(spark):
+    texts = [r'"{\"host\":\"h\"}"', r'"{\"host\":\"h\"} x"', r'"{\"host\":\"h\"}]"', '{"host":"h"}', '["h"]', '"h"']
+    rows = [("app_track", 0, i, None, f'{{"meta":{t}}}', dt.datetime(2026, 3, 1)) for i, t in enumerate(texts)]
+    decoded = decode_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA), APP_TRACK_SCHEMA).orderBy("offset").collect()
+    assert [r.meta__host for r in decoded] == ["h", None, None, "h", None, None]
+    assert [r.reject_reason for r in decoded] == [None] * 6
+
+
 def test_numbers_are_truncated_and_take_no_line_feed(spark):
     texts = ["1.99999999999", "-1.99999999999", "1.5e1", "7", "7\n", "9223372036854775807", "9223372036854775808"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")

@@ -25,6 +25,7 @@ from trackwash.spec import FieldSpec, PayloadSchema
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 REASON = "reject_reason"
 FIELD = "reject_field"
+MARK = "_end_of_text"
 
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
@@ -39,9 +40,27 @@ def _raw_struct(schema: PayloadSchema) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def _enclosed(payload: Column) -> Column:
-    """The payload as element of an array, where text after a JSON value is an error."""
-    return F.concat(F.lit("["), payload, F.lit("]"))
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _enclosed(text: Column) -> Column:
+    """The text as first element of an array, before an object that holds its hash.
+
+    Anything after a JSON value is then an error, and a text that closes the
+    array itself can't have the right object at its end.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":"'), _mark(text), F.lit('"}]'))
+
+
+def _objects(text: Column, struct: T.StructType) -> Column:
+    return F.from_json(_enclosed(text), T.ArrayType(struct.add(MARK, T.StringType())), STRICT_JSON)
+
+
+def _sole_object(found: Column, text: Column) -> Column:
+    """The first of the ``_objects`` of a text, NULL if the text is anything but one JSON object."""
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1)).getField(MARK) == _mark(text))
+    return F.when(whole, F.get(found, F.lit(0)))
 
 
 def _child_struct(parent: FieldSpec) -> T.StructType:
@@ -87,22 +106,20 @@ def decode_payloads(
     otherwise, with ``reject_field`` naming the first bad typed key.
     """
     src = messages.withColumnRenamed("pos", "offset") if "pos" in messages.columns else messages
-    found = F.from_json(_enclosed(F.col("value")), T.ArrayType(_raw_struct(schema)), STRICT_JSON)
+    found = _objects(F.col("value"), _raw_struct(schema))
     carried = [c for c in carry if c in src.columns]
     # The single-element explode is a plan barrier: predicates on decoded
     # columns (client id, reject reason) stay above it instead of being pushed
     # into the scan filter, where Catalyst would inline and re-run the parse.
     parsed = src.select(*carried, F.explode(F.array(found)).alias("_found")).select(
-        *carried, F.when(F.size("_found") == 1, F.get("_found", F.lit(0))).alias("_raw")
+        *carried, _sole_object(F.col("_found"), F.col("value")).alias("_raw")
     )
 
     def key_text(name: str) -> Column:
         return F.col("_raw").getField(name)
 
     # Nested parents: decode each once from its text (object or string holding one).
-    parents = {
-        f.name: F.from_json(key_text(f.name), _child_struct(f), STRICT_JSON) for f in schema.fields if f.nested
-    }
+    parents = {f.name: _objects(key_text(f.name), _child_struct(f)) for f in schema.fields if f.nested}
     outputs = []
     for col_name, spec, parent in schema.flat_columns():
         if parent is None:
@@ -120,8 +137,10 @@ def decode_payloads(
         bad_type_field = F.when(bad, F.lit(spec.name)).otherwise(bad_type_field)
 
     values = F.try_variant_get(F.try_parse_json(_enclosed(F.col("value"))), "$", "array<variant>")
+    last_mark = F.try_variant_get(F.get(values, F.lit(1)), f"$.{MARK}", "string")
+    one_value = (F.size(values) == 2) & (last_mark == _mark(F.col("value")))
     reason = F.when(
-        F.col("_raw").isNull(), F.when(F.size(values) == 1, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON))
+        F.col("_raw").isNull(), F.when(one_value, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON))
     ).when(F.col("_bad_type").isNotNull(), F.lit(BAD_TYPE))
     staged = parsed.select(
         *carried,
@@ -129,6 +148,7 @@ def decode_payloads(
         *[p.alias(f"_p_{name}") for name, p in parents.items()],
         bad_type_field.alias("_bad_type"),
     )
+    staged = staged.withColumns({f"_p_{name}": _sole_object(F.col(f"_p_{name}"), key_text(name)) for name in parents})
     return staged.select(
         *carried,
         *outputs,

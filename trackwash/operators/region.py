@@ -82,6 +82,34 @@ def usable_ranges(ranges: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
     return validate_ranges(ranges, shift).where(F.col("status") == STATUS_OK).drop("status")
 
 
+def changed_ranges(old: DataFrame, new: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
+    """Disjoint ranges of the addresses whose place differs between two range tables, with their new place.
+
+    Both tables must be disjoint.  Their bounds are swept together, in each
+    address bucket by itself; an address that a table doesn't list is ``unknown``.
+    """
+    unknown = F.struct(*[F.lit(UNKNOWN).alias(c) for c in PLACE_COLUMNS])
+
+    def bounds(ranges: DataFrame, side: str) -> DataFrame:
+        first = F.greatest("ip_start", F.shiftleft("bucket", shift))
+        after = F.least(F.col("ip_end") + 1, F.shiftleft(F.col("bucket") + 1, shift))
+        starts = F.struct(first.alias("at"), F.struct(F.lit(True).alias("listed"), F.struct(*PLACE_COLUMNS).alias("place")).alias(side))
+        ends = F.struct(after.alias("at"), F.struct(F.lit(False).alias("listed"), unknown.alias("place")).alias(side))
+        return _explode_buckets(ranges, shift).select("bucket", F.inline(F.array(starts, ends)))
+
+    # Where one range ends and the next starts, the start counts.
+    both = bounds(old, "old").unionByName(bounds(new, "new"), allowMissingColumns=True)
+    points = both.groupBy("bucket", "at").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    sweep = Window.partitionBy("bucket").orderBy("at")
+
+    def place(side: str) -> Column:
+        return F.coalesce(F.last(side, ignorenulls=True).over(sweep)["place"], unknown).alias(side)
+
+    spans = points.select("at", F.lead("at").over(sweep).alias("after"), place("old"), place("new"))
+    changed = spans.where(F.col("after").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select(F.col("at").alias("ip_start"), (F.col("after") - 1).alias("ip_end"), "new.*")
+
+
 class RegionLookup:
     """Left range lookup of an address column against disjoint ranges.
 
@@ -136,11 +164,13 @@ class RegionLookup:
             for c in PLACE_COLUMNS
         ]
 
-    def lookup(self, df: DataFrame, ip: str | Column, names: dict[str, str] | None = None) -> DataFrame:
+    def lookup(
+        self, df: DataFrame, ip: str | Column, names: dict[str, str] | None = None, keep_misses: bool = True
+    ) -> DataFrame:
         """``df`` plus country, province and city of ``ip`` (``unknown`` on any miss).
 
         ``names`` renames the three output columns.  A matched range's values
-        are kept as stored, NULLs included.
+        are kept as stored, NULLs included.  Rows that no range matches can be left out.
         """
         names = names or {}
         ip_col = F.col(ip) if isinstance(ip, str) else ip
@@ -150,6 +180,7 @@ class RegionLookup:
         if self.broadcastable:
             joined = self._match(keyed, F.broadcast(self._buckets))
             matched = F.col("_r_start").isNotNull()
+            joined = joined if keep_misses else joined.where(matched)
             return joined.select(*df.columns, *self.places(matched, names))
         # Fallback for very large range tables: resolve each distinct address
         # once (the hot addresses collapse in the map-side distinct), then join
@@ -160,7 +191,7 @@ class RegionLookup:
             F.col("_ipn").alias("_hit_n"), F.lit(True).alias("_hit"),
             *[F.col(f"_r_{c}") for c in PLACE_COLUMNS],
         )
-        joined = keyed.join(resolved, keyed["_ipn"] == resolved["_hit_n"], "left")
+        joined = keyed.join(resolved, keyed["_ipn"] == resolved["_hit_n"], "left" if keep_misses else "inner")
         return joined.select(*df.columns, *self.places(F.col("_hit").isNotNull(), names))
 
 

@@ -81,11 +81,10 @@ def encode_messages(rows: DataFrame, topic: str, columns: list[str]) -> DataFram
 
 
 def decode_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct app_track messages that decode, as typed flat columns keyed by partition."""
+    """Distinct app_track messages that decode: their address (``kpart, msg_pos``) and typed flat columns."""
     inputs = Inputs(spark, folder)
     rows = dedupe_by_address(inputs.app_accepted(), ["kpart", "offset"])
-    rest = [c for c in decoded_columns() if c != "pos"]
-    return rows.select("kpart", "pos", *rest)
+    return rows.select("kpart", F.col("offset").alias("msg_pos"), *decoded_columns())
 
 
 def require_client_id_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.functions import ab_assignments, gender_label, time_map, url_parts
-from trackwash.operators.decode import accepted, decode_payloads
+from trackwash.operators.decode import FIELD, REASON, accepted, decode_payloads
 from trackwash.operators.filters import all_predicates, apply_predicates
 from trackwash.operators.messages import admit_messages
 from trackwash.operators.region import RegionLookup
 from trackwash.operators.rules import RuleCatalog
 from trackwash.plans.common import APP_TOPIC, WEB_TOPIC, Inputs
+from trackwash.session import new_work_dir
 from trackwash.spec import APP_TRACK_SCHEMA, PayloadSchema
 
 
@@ -43,6 +44,7 @@ COLUMN_FUNCTIONS: dict[str, Callable[[Column], Column]] = {
     "parse_path": _path_map,
 }
 REGION_FUNCTION = "parse_region"
+REJECT = "struct<kpart:int,offset:bigint,value:string,reason:string,field:string>"
 
 
 class CatalogError(ValueError):
@@ -133,12 +135,19 @@ def apply_route(
 
     ``carry`` names input columns to keep after the output fields.
     """
-    missing = [f for f in route.input_fields if f not in events.columns]
-    if missing:
-        raise CatalogError(f"pipeline {route.pipeline_id} reads undecoded fields {missing}")
-    rows = apply_predicates(events, route.predicates)
+    rows, outputs = route_outputs(apply_predicates(events, route.predicates), [route], lookup)
+    return rows.select(*outputs[route.pipeline_id], *(carry or []))
+
+
+def route_outputs(
+    rows: DataFrame, routes: list[CompiledRoute], lookup: RegionLookup
+) -> tuple[DataFrame, dict[int, list[Column]]]:
+    """The output fields of each route by pipeline id, over the returned rows; each address is looked up once."""
+    for route in routes:
+        if missing := [f for f in route.input_fields if f not in rows.columns]:
+            raise CatalogError(f"pipeline {route.pipeline_id} reads undecoded fields {missing}")
     results: dict[tuple[str, str], Column] = {}
-    for i, rule in enumerate({(o.udf_name, o.input_field) for o in route.outputs if o.udf_name}):
+    for i, rule in enumerate(sorted({(o.udf_name, o.input_field) for route in routes for o in route.outputs if o.udf_name})):
         udf_name, input_field = rule
         if udf_name == REGION_FUNCTION:
             names = {k: f"_rg{i}_{k}" for k in ("country", "province", "city")}
@@ -148,23 +157,24 @@ def apply_route(
             results[rule] = COLUMN_FUNCTIONS[udf_name](F.col(input_field))
         else:
             results[rule] = F.call_function(udf_name, F.col(input_field))
-    out = []
-    for o in route.outputs:
+
+    def output(o: OutputRule) -> Column:
         if o.udf_name is None:
-            out.append(F.col(o.input_field).alias(o.output_field))
-        elif o.rule_outputs > 1:
-            out.append(results[(o.udf_name, o.input_field)][o.output_field].alias(o.output_field))
-        else:
-            out.append(results[(o.udf_name, o.input_field)].alias(o.output_field))
-    return rows.select(*out, *(carry or []))
+            return F.col(o.input_field).alias(o.output_field)
+        result = results[(o.udf_name, o.input_field)]
+        return (result[o.output_field] if o.rule_outputs > 1 else result).alias(o.output_field)
+
+    return rows, {route.pipeline_id: [output(o) for o in route.outputs] for route in routes}
 
 
 class RuleJob:
     """Compiled routes plus the decode schema of each input topic."""
 
-    def __init__(self, inputs: Inputs, schemas: dict[str, PayloadSchema] | None = None):
+    def __init__(
+        self, inputs: Inputs, schemas: dict[str, PayloadSchema] | None = None, catalog: RuleCatalog | None = None
+    ):
         self.inputs = inputs
-        self.catalog = inputs.tables.catalog()
+        self.catalog = catalog or inputs.tables.catalog()
         self.routes = compile_routes(inputs.spark, self.catalog)
         self.schemas = {APP_TOPIC: APP_TRACK_SCHEMA, **(schemas or {})}
 
@@ -188,6 +198,62 @@ class RuleJob:
         route = self.route_for(topic, output_topic)
         return apply_route(self.decoded(messages, topic), route, self.inputs.lookup())
 
+    def fan_out(self, messages: DataFrame) -> DataFrame:
+        """``topic, pipeline_id, reject`` and the output fields of all routes, one row per row written.
+
+        Each input topic is decoded once.  A decoded row becomes one row per
+        pipeline whose predicates keep it, under that pipeline's output topic.  A
+        message that can't be decoded comes out once, under its input topic, as
+        ``reject`` and without a pipeline.  Fields that a pipeline doesn't fill are NULL.
+        """
+        reject = F.struct("kpart", "offset", "value", F.col(REASON).alias("reason"), F.col(FIELD).alias("field"))
+        columns = {"topic": "string", "pipeline_id": "bigint", "reject": REJECT}
+        reserved, inputs = set(columns), []
+        for topic in sorted({route.input_topic for route in self.routes}):
+            routes = [route for route in self.routes if route.input_topic == topic]
+            decoded = decode_payloads(admit_messages(messages, topic), self.schema_for(topic))
+            rows, outputs = route_outputs(decoded, routes, self.inputs.lookup())
+            for found in (f for fields in outputs.values() for f in rows.select(*fields).schema):
+                if found.name in reserved or columns.setdefault(found.name, found.dataType) != found.dataType:
+                    raise CatalogError(f"output field {found.name!r} has two types or a reserved name")
+            inputs.append((topic, routes, rows, outputs))
+
+        def written(**filled: Column) -> Column:
+            return F.struct(*[filled.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns.items()])
+
+        results = []
+        for topic, routes, rows, outputs in inputs:
+            good = F.col(REASON).isNull()
+            found = [F.when(~good, written(topic=F.lit(topic), reject=reject))]
+            for route in routes:
+                kept, names = all_predicates(route.predicates), [o.output_field for o in route.outputs]
+                row = written(
+                    topic=F.lit(route.output_topic), pipeline_id=F.lit(route.pipeline_id),
+                    **dict(zip(names, outputs[route.pipeline_id])),
+                )
+                found.append(F.when(good if kept is None else good & kept, row))
+            results.append(rows.select(F.inline(F.array_compact(F.array(*found)))))
+        return reduce(DataFrame.unionByName, results)
+
+
+def write_all_routes(job: RuleJob, messages: DataFrame, path: str) -> DataFrame:
+    """Run every route, write all output topics and the quarantine in one pass, and return the written table.
+
+    Each output topic has a folder (``accepted=true/topic=...``), and so have the
+    undecodable messages of each input topic (``accepted=false/topic=...``).
+    """
+    rows = job.fan_out(messages).withColumn("accepted", F.col("reject").isNull())
+    rows.write.partitionBy("accepted", "topic").parquet(path)
+    return job.inputs.spark.read.schema(rows.schema).parquet(path)
+
+
+def all_routes_job(spark: SparkSession, folder: str, catalog: RuleCatalog | None = None) -> DataFrame:
+    """What all routes of the folder's catalog, or of the one given, write: ``pipeline_id, topic`` and their fields."""
+    job = RuleJob(Inputs(spark, folder), catalog=catalog)
+    table = write_all_routes(job, job.inputs.tables.messages, new_work_dir(spark, "routes"))
+    fields = [c for c in table.columns if c not in ("pipeline_id", "topic", "accepted", "reject")]
+    return table.where("accepted").select("pipeline_id", "topic", *fields)
+
 
 def rule_transform_app_job(spark: SparkSession, folder: str) -> DataFrame:
     job = RuleJob(Inputs(spark, folder))
