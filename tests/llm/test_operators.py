@@ -267,6 +267,24 @@ def test_texts_without_letters_have_no_language(documents):
     assert [found[i].lang_pred for i in (4, 5, 6)] == ["und"] * 3 and found[0].lang_pred == "en"
 
 
+def test_numerals_are_no_letters(spark, documents):
+    texts = spark.createDataFrame([(i, t) for i, t in enumerate(["½ ² ① Ⅷ", "12", "é"])], "doc_id long, text string")
+    found = _by_id(languages.identify_languages(texts, languages.train_on(documents)).collect())
+    assert [found[i].lang_pred for i in range(3)] == ["und", "und", "en"]
+
+
+def test_a_field_of_an_archive_stays_on_its_line():
+    assert archives.one_line("http://x/a\nb: c\r") == "http://x/a%0Ab: c%0D"
+
+
+def test_equal_texts_share_their_whole_text_with_the_first(spark):
+    text, short = " ".join(_words_of(1, 80)), " ".join(_words_of(2, 49))
+    rows = [(3, text), (1, text), (2, text), (2, text), (None, short), (5, short), (6, None), (7, None)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_doc_id, r.first_word, r.end_word, r.equal_words) for r in found} == {(2, 1, 0, 80, 80), (3, 1, 0, 80, 80)}
+    assert len(found) == 2
+
+
 def test_quality_measures():
     rules = quality.QualityRules(np.zeros((0, quality.BINS), "i8"))
     found = rules.measure("a b c d e f\na b c d e\n\na b c d e # g h")

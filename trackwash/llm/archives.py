@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -25,6 +26,7 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "content_type", "length"),
     "2": ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 RECORDS_PER_FILE = 5_000
 ARC_RECORDS = (
     "archive string, offset long, url string, ip string, date string, content_type string, http_head binary, "
@@ -108,8 +110,13 @@ def _warc_date(date: str) -> str:
     return datetime.strptime(date + "00000101000000"[len(date) :], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
+def one_line(value: object) -> str:
+    """The value with control characters as in URLs, since a line feed would end its field."""
+    return _CONTROL.sub(lambda c: f"%{ord(c[0]):02X}", str(value))
+
+
 def _warc_record(fields: dict[str, object], block: bytes) -> bytes:
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    lines = [f"{name}: {one_line(value)}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 

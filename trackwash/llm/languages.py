@@ -28,7 +28,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 def _words(text: str | None) -> list[str]:
     """Lower-case runs of letters with the vocabulary's mark of a word's start, long ones cut."""
-    found = [BLANK + w for w in _WORDS.findall(text.lower())] if text else []
+    # The pattern also takes numerals such as fractions, which are no letters.
+    found = [BLANK + w for w in _WORDS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
     if any(len(w) > LONGEST_WORD for w in found):
         found = [w[a : a + LONGEST_WORD] for w in found for a in range(0, len(w), LONGEST_WORD)]
     return found

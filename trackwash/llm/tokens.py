@@ -15,7 +15,7 @@ from array import array
 from functools import lru_cache
 
 # Frequent words turn up early, so the first ones are kept and later ones encoded each time.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 40
 # A word of Latin letters, perhaps on a new line, and marks that are never joined to a
 # letter before them (an apostrophe can be).
