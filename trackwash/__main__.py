@@ -17,6 +17,8 @@ from trackwash.plans import (
     flow,
     functions_jobs,
     identity,
+    outcomes,
+    region_refresh,
     reports,
     rule_jobs,
     tables,
@@ -25,7 +27,10 @@ from trackwash.plans import (
 
 def jobs() -> dict:
     out = {}
-    for module in (audits, cleanse, configured_sql, enrich, flow, functions_jobs, identity, reports, rule_jobs, tables):
+    for module in (
+        audits, cleanse, configured_sql, enrich, flow, functions_jobs, identity, outcomes, region_refresh, reports, rule_jobs,
+        tables,
+    ):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and callable(getattr(module, name)):
                 out[name.removesuffix("_job")] = getattr(module, name)
