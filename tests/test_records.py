@@ -9,6 +9,7 @@ from tests.helpers import bag, diff
 from trackwash.operators.region import RegionLookup, usable_ranges
 from trackwash.operators.records import record_fields
 from trackwash.plans import enrich as E
+from trackwash.session import accept_repeated_keys
 
 COLS = ["kpart", "pos", "field", "json_type", "value"]
 
@@ -57,6 +58,7 @@ def enrich_values(spark, values, steps=E.STEPS, ranges=None):
         "ip_start bigint, ip_end bigint, country string, province string, city string",
     )
     lookup = RegionLookup(usable_ranges(ranges))
+    accept_repeated_keys(spark)
     recs = E.enrich(E.parsed_records(msgs), lookup, steps)
     rows = record_fields(recs, "record", ["pos"], raw="value").collect()
     out = {}
@@ -116,6 +118,24 @@ def test_nested_objects_keep_member_order(spark):
     assert got["cip"] == ("object", '{"k":1,"c":2}')
 
 
+def test_values_keep_their_text(spark):
+    """Numbers as shortest decimals, members in input order whatever their keys hold, and the last of repeated keys."""
+    got = enrich_values(spark, [
+        '{"a":12345678901234567890,"b":12345678.9,"c":1.10,"d":1e7,"e":2.0,"f":0.0001,"g":1e22}',
+        '{"ext":{"arr":[{"b":1,"a":2}]},"ext_arr":[1]}',
+        '{"a":{"z\\"q":1,"b":12345678.90},"it\'s":{"z":1,"a":2}}',
+        '{"a":1,"a":2,"o":{"x":1,"c":1},"o":{"x":2,"c":1}}',
+        '{"ab":{"x":{"val":1.0},"y":{"val":12345678.9}}}',
+    ], ("hoist_ab", "flatten"))
+    number = {k: v[1] for k, v in got[0].items()}
+    assert number == {"a": "12345678901234567890", "b": "12345678.9", "c": "1.1", "d": "10000000.0", "e": "2.0",
+                      "f": "0.0001", "g": "1.0E22"}
+    assert got[1] == {"ext_arr": ("array", '[{"b":1,"a":2}]')}
+    assert got[2] == {"a": ("object", '{"z\\"q":1,"b":12345678.9}'), "it\'s": ("object", '{"z":1,"a":2}')}
+    assert got[3] == {"a": ("number", "2"), "o": ("object", '{"x":2,"c":1}')}
+    assert got[4] == {"x": ("string", "1.0"), "y": ("string", "12345678.9")}
+
+
 def test_encoded_record_round_trips(spark):
     msgs = spark.createDataFrame([("app_track", 0, 0, '{"a":"x","b":[1,2],"c":null}')],
                                  "topic string, kpart int, pos bigint, value string")

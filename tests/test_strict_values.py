@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from trackwash.functions.ab import ab_assignments
 from trackwash.functions.ip import ip_to_number
 from trackwash.functions.numbers import lenient_whole
 from trackwash.operators.decode import decode_payloads
@@ -74,3 +75,26 @@ def test_a_flush_after_another_is_seen(spark, tmp_path):
         ledger.record(saved.withColumn("num_in", F.lit(n).cast("long")), batch)
         ledger.flush(table, saved)
     assert current_counters(spark, table).first().num_in == 12
+
+
+def test_numbers_keep_the_text_they_were_written_in(spark):
+    """What a payload's ``x`` decodes to as A/B value, next to numbers in strings that must stay as they are."""
+    written = ["1.0", "1.10", "12345678.9", "1", "-0.50", "1e5", "2.5E-3", "12345678901234567890", "true", '"1.50"']
+    texts = [f'{{"ab":{{"x,1.5":{{"val": {w} }}}},"kv":"a:1.5,\\\\","an":{{"z":[1.50,2]}}}}' for w in written]
+    now = dt.datetime(2026, 3, 1)
+    rows = [("app_track", 0, i, None, t, now) for i, t in enumerate(texts)]
+    decoded = decode_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA), APP_TRACK_SCHEMA).orderBy("offset")
+    got = decoded.select(ab_assignments(F.col("ab")).alias("ab"), "kv", "an").collect()
+    assert [r.ab for r in got] == [{"x,1.5": w.strip('"')} for w in written]
+    assert {(r.kv, r.an) for r in got} == {("a:1.5,\\", '{"z":[1.50,2]}')}
+
+
+def test_wrong_numbers_stay_wrong(spark):
+    payloads = ['{"dur":01.5}', '{"dur":1.}', '{"dur":1.5.2}', '{"dur":1.5e}', '{"x":[1.5,01.5]}', '{"dur":.5}']
+    assert _reasons(spark, payloads) == ["not_json"] * len(payloads)
+
+
+def test_a_number_with_an_exponent_is_read_exactly(spark):
+    rows = [("app_track", 0, 0, None, '{"dur":123456789012345678e0}', dt.datetime(2026, 3, 1))]
+    decoded = decode_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA), APP_TRACK_SCHEMA)
+    assert decoded.first().dur == 123456789012345678

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trackwash.functions.numbers import mark_numbers, unmark_numbers
+
 EMPTY_STRING_MAP = "map<string,string>"
 
 
@@ -15,9 +17,9 @@ def ab_assignments(ab_text: Column) -> Column:
     a string that holds one).  Entries that are not objects or have no
     non-null ``val`` are skipped without affecting the others; NULL, invalid
     or non-object input gives an empty map.  Numeric and boolean values keep
-    their JSON text.
+    their JSON text as written.
     """
-    entries = F.try_parse_json(ab_text).try_cast("map<string,variant>")
-    values = F.transform_values(entries, lambda _k, v: F.try_variant_get(v, "$.val", "string"))
+    entries = F.try_parse_json(mark_numbers(ab_text, for_variant=True)).try_cast("map<string,variant>")
+    values = F.transform_values(entries, lambda _k, v: unmark_numbers(F.try_variant_get(v, "$.val", "string")))
     kept = F.map_filter(values, lambda _k, v: v.isNotNull())
     return F.coalesce(kept, F.create_map().cast(EMPTY_STRING_MAP))

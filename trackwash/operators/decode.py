@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackwash.functions.numbers import lenient_boolean, lenient_double, lenient_whole
+from trackwash.functions.numbers import lenient_boolean, lenient_double, lenient_whole, mark_numbers, unmark_numbers
 from trackwash.spec import FieldSpec, PayloadSchema
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -50,7 +50,7 @@ def _enclosed(text: Column) -> Column:
     Anything after a JSON value is then an error, and a text that closes the
     array itself can't have the right object at its end.
     """
-    return F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":"'), _mark(text), F.lit('"}]'))
+    return F.concat(F.lit("["), mark_numbers(text), F.lit(f',{{"{MARK}":"'), _mark(text), F.lit('"}]'))
 
 
 def _objects(text: Column, struct: T.StructType) -> Column:
@@ -116,7 +116,7 @@ def decode_payloads(
     )
 
     def key_text(name: str) -> Column:
-        return F.col("_raw").getField(name)
+        return unmark_numbers(F.col("_raw").getField(name))
 
     # Nested parents: decode each once from its text (object or string holding one).
     parents = {f.name: _objects(key_text(f.name), _child_struct(f)) for f in schema.fields if f.nested}
@@ -125,7 +125,7 @@ def decode_payloads(
         if parent is None:
             outputs.append(_convert(key_text(spec.name), spec, options.defaults_for_absent).alias(col_name))
         else:
-            child_text = F.col(f"_p_{parent.name}").getField(spec.name)
+            child_text = unmark_numbers(F.col(f"_p_{parent.name}").getField(spec.name))
             converted = _convert(child_text, spec, options.defaults_for_absent)
             # An absent parent makes every child NULL, typed children too.
             outputs.append(F.when(F.col(f"_p_{parent.name}").isNotNull(), converted).alias(col_name))

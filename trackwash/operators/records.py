@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackwash.functions.ab import ab_assignments
+from trackwash.functions.numbers import double_text, mark_numbers, unmark_numbers
 from trackwash.functions.timeparts import DEFAULT_OFFSET_MINUTES, calendar_parts, representable
 from trackwash.operators.region import RegionLookup
 
@@ -58,6 +60,17 @@ def as_object(v: Column) -> Column:
     )
 
 
+def member_texts(text: Column) -> Column:
+    """``key, value`` entries of a JSON object's text in input order, numbers in the values marked."""
+    return F.map_entries(F.from_json(mark_numbers(text), "map<string,string>"))
+
+
+def own_texts(text: Column, key: str | Column) -> Column:
+    """The texts of all members of a JSON object that have a key; of a repeated key, the last one counts."""
+    name = F.lit(key) if isinstance(key, str) else key
+    return F.transform(F.filter(member_texts(text), lambda e: e["key"] == name), lambda e: e["value"])
+
+
 def with_record(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Replace column ``name`` with ``value``, materialised behind a plan barrier.
 
@@ -75,15 +88,16 @@ def _variant_map(pairs: list[tuple[str, Column]]) -> Column:
     return F.map_filter(m, lambda _k, v: v.isNotNull())
 
 
-def lifted_ab(ab: Column) -> Column:
-    """``{experiment: val}`` (as variant strings) of an A/B value, an object or a string holding one."""
-    vals = F.map_filter(
-        F.transform_values(as_object(ab), lambda _k, x: F.try_variant_get(x, "$.val", "string")),
-        lambda _k, v: v.isNotNull(),
-    )
-    return F.coalesce(
-        F.transform_values(vals, lambda _k, v: v.cast("variant")), F.create_map().cast(RECORD_TYPE)
-    )
+def lifted_ab(ab: Column, raw: Column) -> Column:
+    """``{experiment: val}`` (as variant strings) of an A/B value, an object or a string holding one.
+
+    A variant doesn't keep how a number was written, so an A/B value with
+    numbers is read again from ``raw``, the payload it came from.
+    """
+    text = as_text(ab)
+    written = unmark_numbers(F.element_at(own_texts(raw, "ab"), -1))
+    text = F.when(text.rlike(r'"val"\s*:\s*-?[0-9]'), written).otherwise(text)
+    return F.transform_values(ab_assignments(text), lambda _k, v: v.cast("variant"))
 
 
 def epoch_text_millis(st: Column) -> Column:
@@ -145,17 +159,19 @@ def enrich_records(
     lookup: RegionLookup | None,
     steps: tuple[str, ...],
     offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+    raw: str = "value",
 ) -> DataFrame:
     """Apply the enrichment steps (in the order hoist_ab, time_parts, region, flatten) in one pass.
 
     Each step reads its inputs as the earlier steps left them and later steps
     win on a shared key, exactly as if the steps ran one after another; but
-    the record map is rebuilt once instead of once per step.
+    the record map is rebuilt once instead of once per step.  ``raw`` names the
+    column of the payload that the record was parsed from.
     """
     rec = F.col(record)
     empty = F.create_map().cast(RECORD_TYPE)
     if "hoist_ab" in steps:
-        records = with_record(records, "_lift", lifted_ab(rec["ab"]))
+        records = with_record(records, "_lift", lifted_ab(rec["ab"], F.col(raw)))
         lift = F.col("_lift")
     else:
         lift = empty
@@ -263,6 +279,25 @@ def enriched_entries(parts: DataFrame, record: str, keep: list[str]) -> DataFram
     )
 
 
+def _text_in_order(raw: Column, field: Column, json_text: Column) -> Column:
+    """The text of an object or array as the payload ``raw`` has it, members in input order; NULL if it isn't there.
+
+    The field may be the payload's own, a member of a flattened parent (which
+    may be a string holding an object) or the copy of ``ip``.  The text counts
+    only if it has the same value as ``json_text``, because a step may have
+    replaced the field.
+    """
+    def same(texts: Column) -> Column:
+        plain = F.transform(texts, lambda text: unmark_numbers(text, shortest=True))
+        return F.get(F.filter(plain, lambda text: F.to_json(F.try_parse_json(text)) == json_text), F.lit(0))
+
+    places = [F.when(field == "cip", same(own_texts(raw, "ip")))]
+    for parent in FLATTENED_PARENTS:
+        inside = own_texts(unmark_numbers(F.element_at(own_texts(raw, parent), -1)), F.substr(field, F.lit(len(parent) + 2)))
+        places.append(F.when(field.startswith(parent + "_"), same(inside)))
+    return F.coalesce(*places, same(own_texts(raw, field)))
+
+
 def record_fields(
     records: DataFrame, record: str, keep: list[str], raw: str | None = None, entries: DataFrame | None = None
 ) -> DataFrame:
@@ -288,30 +323,15 @@ def record_fields(
         .when(t == "BOOLEAN", F.lit("boolean"))
         .otherwise(F.lit("number"))
     )
-    nested_text = F.to_json(v)
-    if raw:
-        # Objects keep their input member order: take their text from the
-        # payload, where a flattened member sits under its parent (which may be
-        # a string holding the object) and cip is a copy of ip.
-        def at(text, key):
-            return F.call_function("get_json_object", text, F.concat(F.lit("$['"), key, F.lit("']")))
-
-        field = F.col("field")
-        nested = t.startswith("OBJECT")
-        candidates = [
-            F.when(
-                nested & field.startswith(p + "_"),
-                at(at(F.col(raw), F.lit(p)), F.substr(field, F.lit(len(p) + 2))),
-            )
-            for p in FLATTENED_PARENTS
-        ]
-        candidates.append(F.when(nested & (field == "cip"), at(F.col(raw), F.lit("ip"))))
-        nested_text = F.coalesce(*candidates, at(F.col(raw), field), nested_text)
+    json_text = F.to_json(v)
+    nested_text = F.coalesce(_text_in_order(F.col(raw), F.col("field"), json_text), json_text) if raw else json_text
+    # A whole number too large for a long is kept as a decimal without a fraction.
+    large = t.startswith("DECIMAL") & json_text.rlike(r"^-?[0-9]{19,}\z")
     text = (
         F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(t.isin(*_INTEGER_TYPES) | (t == "BOOLEAN"), F.to_json(v))
+        .when(t.isin(*_INTEGER_TYPES) | (t == "BOOLEAN") | large, json_text)
         .when(t.startswith("OBJECT") | t.startswith("ARRAY"), nested_text)
-        .otherwise(F.try_variant_get(v, "$", "double").cast("string"))
+        .otherwise(double_text(F.try_variant_get(v, "$", "double")))
     )
     return exploded.where(~F.is_variant_null(v)).select(
         *keep, "field", json_type.alias("json_type"), text.alias("value")

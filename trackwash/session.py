@@ -16,17 +16,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
+# An object may repeat a key; the last value counts, as in most JSON readers.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(app_name: str = "trackwash", master: str | None = None, **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
+    for k, v in {**RECOMMENDED_CONF, REPEATED_KEYS_CONF: "true", **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let schemaless parsing accept objects that repeat a key."""
+    spark.conf.set(REPEATED_KEYS_CONF, "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trackwash.session import accept_repeated_keys
+
 # Columns of the message log as read from the broker.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -42,6 +44,7 @@ class Tables:
     """Lazy accessors for the tables of one folder (``<folder>/<name>.parquet``)."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        accept_repeated_keys(spark)
         self.spark = spark
         self.folder = folder
 

@@ -19,6 +19,7 @@ from trackwash.plans.configured_sql import sql_transform
 from trackwash.plans.enrich import encode_records, enrich
 from trackwash.plans.reports import local_day
 from trackwash.plans.rule_jobs import RuleJob, apply_route
+from trackwash.session import accept_repeated_keys
 from trackwash.spec import APP_TRACK_SCHEMA, PayloadSchema
 from trackwash.streaming.batches import read_batches, write_batch
 from trackwash.streaming.counters import FlowLedger, due
@@ -53,6 +54,7 @@ class CleanseStream:
         clock: Clock | None = None,
         offset_minutes: int = OFFSET_MINUTES,
     ):
+        accept_repeated_keys(spark)
         self.spark = spark
         self.topic = topic
         self.output_topic = output_topic
@@ -183,6 +185,7 @@ class EnrichStream:
         topic: str = APP_TOPIC,
         output_topic: str = APP_OUTPUT_TOPIC,
     ):
+        accept_repeated_keys(spark)
         self.spark = spark
         self.topic = topic
         self.output_topic = output_topic
@@ -239,6 +242,7 @@ class SqlStream:
             raise ValueError(f"topics without an output topic: {without}")
         if len({t.topic for t in topics}) < len(topics):
             raise ValueError("a topic is configured twice")
+        accept_repeated_keys(spark)
         self.spark = spark
         self.topics = topics
         self.root = root.rstrip("/")
