@@ -18,6 +18,7 @@ from trackwash.plans import (
     functions_jobs,
     identity,
     outcomes,
+    outputs,
     region_refresh,
     reports,
     rule_jobs,
@@ -28,7 +29,7 @@ from trackwash.plans import (
 def jobs() -> dict:
     out = {}
     for module in (
-        audits, cleanse, configured_sql, enrich, flow, functions_jobs, identity, outcomes, region_refresh, reports, rule_jobs,
+        audits, cleanse, configured_sql, enrich, flow, functions_jobs, identity, outcomes, outputs, region_refresh, reports, rule_jobs,
         tables,
     ):
         for name in dir(module):

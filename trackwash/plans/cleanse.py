@@ -9,7 +9,7 @@ The 59 output columns are written as one keyless JSON message per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackwash.functions import (
@@ -41,17 +41,8 @@ def decoded_columns() -> list[str]:
     return [name for name, _, _ in APP_TRACK_SCHEMA.flat_columns()]
 
 
-def cleanse(
-    events: DataFrame,
-    lookup: RegionLookup,
-    offset_minutes: int = OFFSET_MINUTES,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Accepted decoded events to the 59 cleansed columns (plus ``keep`` columns first)."""
-    keep = [c for c in (keep if keep is not None else ADDRESS_COLUMNS) if c in events.columns]
-    kept = require_client_id(events)
-    located = lookup.lookup(kept, "ip")
-    parts = calendar_parts(epoch_millis(F.col("server_time")), offset_minutes)
+def cleansed_columns(offset_minutes: int = OFFSET_MINUTES) -> list[Column]:
+    """The 59 output columns, from decoded events with the region of their ``ip``."""
     derived = {
         "event_time": event_time_text(F.col("et"), offset_minutes),
         "ab": ab_assignments(F.col("ab")),
@@ -62,10 +53,21 @@ def cleanse(
         "meta_host": F.col("meta__host"),
         "meta_pos": lenient_whole(F.col("meta__pos")),
         "meta_line_number": lenient_whole(F.col("meta__line_number")),
-        **parts,
+        **calendar_parts(epoch_millis(F.col("server_time")), offset_minutes),
     }
-    cols = [derived[c].alias(c) if c in derived else F.col(c) for c in CLEANSED_COLUMNS]
-    return located.select(*keep, *cols)
+    return [derived[c].alias(c) if c in derived else F.col(c) for c in CLEANSED_COLUMNS]
+
+
+def cleanse(
+    events: DataFrame,
+    lookup: RegionLookup,
+    offset_minutes: int = OFFSET_MINUTES,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Accepted decoded events to the 59 cleansed columns (plus ``keep`` columns first)."""
+    keep = [c for c in (keep if keep is not None else ADDRESS_COLUMNS) if c in events.columns]
+    located = lookup.lookup(require_client_id(events), "ip")
+    return located.select(*keep, *cleansed_columns(offset_minutes))
 
 
 def encode_messages(rows: DataFrame, topic: str, columns: list[str]) -> DataFrame:
