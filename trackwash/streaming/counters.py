@@ -20,6 +20,7 @@ from trackwash.sources.tables import read_if_written
 from trackwash.streaming.batches import read_batches, write_batch
 
 FLUSH_EVERY_MINUTES = 5
+COUNTS = "dt string, topic string, num_in bigint, num_out bigint"
 
 
 class FlowLedger:
@@ -36,6 +37,10 @@ class FlowLedger:
     def _exists(self, path: str) -> bool:
         return read_if_written(self.spark, path) is not None
 
+    def counts(self, rows: list[tuple[str, str, int, int]]) -> DataFrame:
+        """A batch's ``dt, topic, num_in, num_out`` rows, a few a day, as a table."""
+        return self.spark.createDataFrame(rows, COUNTS)
+
     def record(self, counts: DataFrame, batch_id: int) -> None:
         """Store one batch's ``dt, topic, num_in, num_out`` rows under its batch id."""
         write_batch(counts.select(*COUNTER_COLUMNS), self.ledger, batch_id)
@@ -43,7 +48,7 @@ class FlowLedger:
     def batch_totals(self) -> DataFrame:
         rows = read_batches(self.spark, self.ledger)
         if rows is None:
-            return self.spark.createDataFrame([], "dt string, topic string, num_in bigint, num_out bigint")
+            return self.counts([])
         return rows.groupBy(*COUNTER_KEY).agg(
             F.sum("num_in").alias("num_in"), F.sum("num_out").alias("num_out")
         )

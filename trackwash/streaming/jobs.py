@@ -78,11 +78,13 @@ class CleanseStream:
             admitted = F.coalesce(F.length("value") > 0, F.lit(False))
             clt_ok = F.col("clt").isNotNull() & (F.col("clt") != "")
             written = admitted & F.col(REASON).isNull() & clt_ok
-            counts = decoded.groupBy("dt").agg(
-                F.count(F.lit(1)).alias("num_in"), F.count_if(written).alias("num_out")
-            ).withColumn("topic", F.lit(self.topic))
-            if decoded.where(admitted).isEmpty():
-                if not decoded.isEmpty():
+            # The first look at the batch touches all of it, so that all cores decode it.
+            days = decoded.groupBy("dt").agg(
+                F.count(F.lit(1)), F.count_if(written), F.count_if(admitted)
+            ).collect()
+            counts = self.ledger.counts([(dt, self.topic, read, out) for dt, read, out, _ in days])
+            if not any(day[-1] for day in days):
+                if days:
                     self.ledger.record(counts, batch_id)
                 return
             accepted = decoded.where(admitted & F.col(REASON).isNull()).drop(REASON)
@@ -198,15 +200,14 @@ class EnrichStream:
         rows = batch.where(F.col("topic") == self.topic).withColumn("dt", local_day(F.col("ingest_time")))
         parsed = with_record(rows, "record", parse_record(F.col("value"))).persist()
         try:
-            counts = parsed.groupBy("dt").agg(
-                F.count(F.lit(1)).alias("num_in"), F.count_if(F.col("record").isNotNull()).alias("num_out")
-            ).withColumn("topic", F.lit(self.topic))
-            records = parsed.where(F.col("record").isNotNull())
-            if records.isEmpty():
-                if not parsed.isEmpty():
+            # The first look at the batch touches all of it, so that all cores parse it.
+            days = parsed.groupBy("dt").agg(F.count(F.lit(1)), F.count("record")).collect()
+            counts = self.ledger.counts([(dt, self.topic, read, out) for dt, read, out in days])
+            if not any(day[-1] for day in days):
+                if days:
                     self.ledger.record(counts, batch_id)
                 return
-            enriched = enrich(records, self.lookup)
+            enriched = enrich(parsed.where(F.col("record").isNotNull()), self.lookup)
             write_batch(encode_records(enriched, self.output_topic), self.output, batch_id)
             self.ledger.record(counts, batch_id)
         finally:
@@ -273,9 +274,7 @@ class SqlStream:
                 counts.append((day, config.topic, read.get["n"], written.get["n"]))
             finally:
                 decoded.unpersist()
-        self.ledger.record(
-            self.spark.createDataFrame(counts, "dt string, topic string, num_in bigint, num_out bigint"), batch_id
-        )
+        self.ledger.record(self.ledger.counts(counts), batch_id)
 
     def messages(self, topic: str) -> DataFrame | None:
         """The JSON messages written for an input topic."""
