@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from trackwash.operators.decode import accepted, decode_payloads
 from trackwash.plans import cleanse, enrich, rule_jobs
+from trackwash.spec import APP_TRACK_SCHEMA
 
 
 def plan(df) -> str:
@@ -36,3 +38,14 @@ def test_decode_parses_each_payload_once(spark, sf0001):
 def test_rule_and_record_jobs_are_native(spark, sf0001):
     assert_native(plan(rule_jobs.rule_transform_app_job(spark, sf0001)))
     assert_native(plan(enrich.enrich_records_job(spark, sf0001)))
+
+
+def optimized_nodes(df, kind: str) -> list[str]:
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in lines if line.lstrip(" :+-").startswith(kind)]
+
+
+def test_a_filter_on_the_reject_reason_repeats_no_type_check(spark, sf0001):
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet")
+    filters = optimized_nodes(accepted(decode_payloads(messages, APP_TRACK_SCHEMA)), "Filter")
+    assert filters and not any("RLIKE" in f or "xxhash64" in f for f in filters)
