@@ -49,3 +49,9 @@ def test_a_filter_on_the_reject_reason_repeats_no_type_check(spark, sf0001):
     messages = spark.read.parquet(f"{sf0001}/messages.parquet")
     filters = optimized_nodes(accepted(decode_payloads(messages, APP_TRACK_SCHEMA)), "Filter")
     assert filters and not any("RLIKE" in f or "xxhash64" in f for f in filters)
+
+
+def test_plan_barriers_explode_computed_columns(spark, sf0001):
+    for job in (cleanse.cleanse_events_job, enrich.record_time_parts_job):
+        generates = optimized_nodes(job(spark, sf0001), "Generate explode")
+        assert generates and not any("json" in g for g in generates)

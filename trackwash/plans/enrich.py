@@ -71,9 +71,9 @@ def _record_job(spark: SparkSession, folder: str, steps: tuple[str, ...]) -> Dat
     # The address dedupe shuffles before the parse, so the raw scan is spread by it.
     messages = dedupe_by_address(inputs.tables.raw_messages.select("topic", "kpart", "pos", "value"))
     parts = enrich_parts(parsed_records(messages), inputs.lookup() if "region" in steps else None, steps)
-    keep = ["kpart", "pos", "value"]
-    entries = enriched_entries(parts, "record", keep)
-    return record_fields(parts, "record", ["kpart", "pos"], raw="value", entries=entries)
+    keep = ["kpart", "pos"]
+    entries = enriched_entries(parts, "record", keep, raw="value")
+    return record_fields(parts, "record", keep, raw="value", entries=entries)
 
 
 def enrich_records_job(spark: SparkSession, folder: str) -> DataFrame:
