@@ -4,11 +4,11 @@ import datetime as dt
 
 from trackwash.functions.ab import ab_assignments
 from trackwash.functions.ip import ip_to_number
-from trackwash.functions.numbers import lenient_whole
+from trackwash.functions.numbers import NUMBER_TEXT, lenient_whole
 from trackwash.operators.decode import decode_payloads
 from trackwash.plans.identity import identity_clusters
 from trackwash.sources.tables import MESSAGE_SCHEMA
-from trackwash.spec import APP_TRACK_SCHEMA
+from trackwash.spec import APP_TRACK_SCHEMA, PayloadSchema
 from trackwash.streaming.counters import FlowLedger, current_counters
 
 from pyspark.sql import functions as F
@@ -62,6 +62,15 @@ def test_numbers_are_truncated_and_take_no_line_feed(spark):
     assert [r[0] for r in addresses.select(ip_to_number(F.col("ip"))).collect()] == [16909060, None]
 
 
+def test_a_typed_key_is_converted_once_for_value_and_check(spark):
+    texts = ['{"n":"1.5"}', '{"n":"x"}', '{"n":null}', "{}"]
+    rows = spark.createDataFrame([("t", 0, i, None, t, dt.datetime(2026, 3, 1)) for i, t in enumerate(texts)], MESSAGE_SCHEMA)
+    decoded = decode_payloads(rows, PayloadSchema.from_declaration({"n": "Double"}))
+    got = [(r.n, r.reject_reason, r.reject_field) for r in decoded.orderBy("offset").collect()]
+    assert got == [(1.5, None, None), (None, "bad_type", "n"), (0.0, None, None), (0.0, None, None)]
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count(NUMBER_TEXT) == 1
+
+
 def test_a_chain_of_users_is_one_cluster(spark):
     edges = [(f"u{i:03}", f"d{i + k:03}") for i in range(200) for k in (0, 1)] + [("w", "e")]
     got = {r.uid: r.cluster_id for r in identity_clusters(spark.createDataFrame(edges, "uid string, clt string")).collect()}
