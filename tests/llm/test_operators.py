@@ -192,6 +192,18 @@ def test_passages_go_on_past_changed_words_at_their_ends(spark):
     assert _spans(spark, texts) == {0: set(range(30, 94)), 1: set(range(30, 94))}
 
 
+def test_stretches_of_one_word_are_matched_in_few_places(spark):
+    runs = {0: 300, 1: 120, 2: 70, 3: 45}
+    rows = [(i, " ".join(_words_of(10 + i, 40) + ["of"] * n + _words_of(20 + i, 40))) for i, n in runs.items()]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {}
+    for r in found:
+        covered.setdefault(r.doc_id, set()).update(range(r.first_word, r.end_word))
+    # One of the three long stretches is only a source.
+    assert len(covered) == 2 and all(words == set(range(40, 40 + runs[i])) for i, words in covered.items())
+    assert len(found) < 40
+
+
 def test_word_by_word_encoding_equals_whole_texts(documents):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         plain = Tokenizer.from_file(tokenizer_path(name))
