@@ -49,9 +49,16 @@ def kafka_messages(spark: SparkSession, bootstrap: str, topics, **options) -> Da
     )
 
 
-def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of message-log parquet files as a stream; new files form new batches."""
+def file_messages(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """A folder of message-log parquet files as a stream; new files form new batches.
+
+    A batch has fixed costs, so a folder of many small files is better limited by bytes than by files.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
